@@ -1,0 +1,204 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
+
+Each constant computes one job's result directly from the delivered feed
+tables, registered as views under their feed names.  The SQL resolves the
+delivery-by-delivery merge order with window functions, independently of the
+DataFrame code, and the tests compare the two.
+"""
+
+# Processed results after all deliveries: per delivery drop NULL race ids and
+# keep the lowest result id per race and driver; the last delivery wins per
+# (result id, race id).
+PROCESSED_RESULTS_CTE = """
+results_run AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) AS rn
+        FROM results WHERE raceId IS NOT NULL
+    ) WHERE rn = 1
+),
+results_state AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC) AS rn
+        FROM results_run
+    ) WHERE rn = 1
+)"""
+
+# calculated_race_results after all deliveries.
+CALCULATED_RACE_RESULTS_CTE = """
+calc_runs AS (
+    SELECT r.file_date, ra.year AS race_year, c.name AS team_name, r.driverId AS driver_id,
+           d.name.forename || ' ' || d.name.surname AS driver_name, r.raceId AS race_id,
+           r.position AS position, CAST(trunc(r.points) AS INTEGER) AS points,
+           11 - r.position AS calculated_points, coalesce(r.position <= 10, false) AS q
+    FROM results_run r
+    JOIN (SELECT DISTINCT driverId, name, file_date FROM drivers) d
+      ON d.driverId = r.driverId AND d.file_date = r.file_date
+    JOIN (SELECT DISTINCT constructorId, name, file_date FROM constructors) c
+      ON c.constructorId = r.constructorId AND c.file_date = r.file_date
+    JOIN (SELECT DISTINCT raceId, year, file_date FROM races) ra
+      ON ra.raceId = r.raceId AND ra.file_date = r.file_date
+),
+calc_marked AS (
+    SELECT *, max(CASE WHEN NOT q THEN file_date END) OVER (PARTITION BY driver_id, race_id) AS last_removal
+    FROM calc_runs
+),
+calc_stretch AS (
+    SELECT * FROM calc_marked WHERE q AND (last_removal IS NULL OR file_date > last_removal)
+),
+calculated_race_results AS (
+    SELECT arg_min(race_year, file_date) AS race_year, arg_min(team_name, file_date) AS team_name,
+           driver_id, arg_min(driver_name, file_date) AS driver_name, race_id,
+           arg_max(position, file_date) AS position, arg_max(points, file_date) AS points,
+           arg_max(calculated_points, file_date) AS calculated_points, count(*) AS runs
+    FROM calc_stretch GROUP BY driver_id, race_id
+)"""
+
+# race_results after all deliveries.
+RACE_RESULTS_CTE = """
+rr_runs AS (
+    SELECT ra.year AS race_year, ra.name AS race_name,
+           try_strptime(CAST(ra.date AS VARCHAR) || ' ' || ra.time, '%Y-%m-%d %H:%M:%S') AS race_date,
+           ci.location AS circuit_location, d.name.forename || ' ' || d.name.surname AS driver_name,
+           d.number AS driver_number, d.nationality AS driver_nationality, c.name AS team,
+           r.grid, r.fastestLap AS fastest_lap, r.time AS race_time, r.points, r.position,
+           r.raceId AS race_id, r.file_date
+    FROM results_run r
+    JOIN races ra ON ra.raceId = r.raceId AND ra.file_date = r.file_date
+    JOIN circuits ci ON ci.circuitId = ra.circuitId AND ci.file_date = r.file_date
+    JOIN drivers d ON d.driverId = r.driverId AND d.file_date = r.file_date
+    JOIN constructors c ON c.constructorId = r.constructorId AND c.file_date = r.file_date
+),
+rr_unique AS (
+    SELECT * EXCLUDE (n) FROM (
+        SELECT *, count(*) OVER (PARTITION BY file_date, driver_name, race_id) AS n
+        FROM rr_runs WHERE driver_name IS NOT NULL
+    ) WHERE n = 1
+),
+race_results AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY driver_name, race_id ORDER BY file_date DESC) AS rn
+        FROM rr_unique
+    ) WHERE rn = 1
+)"""
+
+DRIVER_STANDINGS_CTE = """
+driver_totals AS (
+    SELECT race_year, driver_name, driver_nationality, CAST(sum(points) AS DOUBLE) AS total_points,
+           count(*) FILTER (WHERE position = 1) AS wins
+    FROM race_results GROUP BY race_year, driver_name, driver_nationality
+),
+driver_standings AS (
+    SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST,
+                                wins DESC NULLS LAST) AS INTEGER) AS rank
+    FROM driver_totals
+)"""
+
+CONSTRUCTOR_STANDINGS_CTE = """
+team_totals AS (
+    SELECT race_year, team, CAST(sum(points) AS DOUBLE) AS total_points,
+           count(*) FILTER (WHERE position = 1) AS wins
+    FROM race_results GROUP BY race_year, team
+),
+constructor_standings AS (
+    SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST,
+                                wins DESC NULLS LAST) AS INTEGER) AS rank
+    FROM team_totals
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+def _dominance(entity: str, min_races: int, period: tuple[int, int] | None = None) -> str:
+    where = f"WHERE race_year BETWEEN {period[0]} AND {period[1]}" if period else ""
+    return (
+        _with(PROCESSED_RESULTS_CTE, CALCULATED_RACE_RESULTS_CTE)
+        + f"""
+SELECT {entity}, CAST(sum(calculated_points) AS BIGINT) AS total_points, count(*) AS total_races,
+       avg(calculated_points) AS avg_points
+FROM calculated_race_results {where}
+GROUP BY {entity} HAVING count(*) >= {min_races}
+ORDER BY total_points DESC"""
+    )
+
+
+def _ranking(entity: str, min_races: int, rank_name: str) -> str:
+    return (
+        _with(PROCESSED_RESULTS_CTE, CALCULATED_RACE_RESULTS_CTE)
+        + f""",
+kept AS (
+    SELECT {entity}, CAST(sum(calculated_points) AS BIGINT) AS total_points, count(*) AS total_races,
+           avg(calculated_points) AS avg_points
+    FROM calculated_race_results GROUP BY {entity} HAVING count(*) >= {min_races}
+)
+SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS {rank_name}
+FROM kept ORDER BY avg_points DESC"""
+    )
+
+
+def _trend(entity: str, min_races: int, rank_name: str, k: int) -> str:
+    return (
+        _with(PROCESSED_RESULTS_CTE, CALCULATED_RACE_RESULTS_CTE)
+        + f""",
+kept AS (
+    SELECT {entity}, avg(calculated_points) AS avg_points
+    FROM calculated_race_results GROUP BY {entity} HAVING count(*) >= {min_races}
+),
+ranked AS (SELECT {entity}, rank() OVER (ORDER BY avg_points DESC) AS r FROM kept)
+SELECT {entity}, race_year, CAST(sum(calculated_points) AS BIGINT) AS total_points, count(*) AS total_races,
+       avg(calculated_points) AS avg_points
+FROM calculated_race_results
+WHERE {entity} IN (SELECT {entity} FROM ranked WHERE r <= {k})
+   OR ({entity} IS NULL AND EXISTS (SELECT 1 FROM ranked WHERE r <= {k} AND {entity} IS NULL))
+GROUP BY {entity}, race_year
+ORDER BY race_year DESC, avg_points DESC"""
+    )
+
+
+DOMINANT_DRIVERS_SQL = _dominance("driver_name", 50)
+DOMINANT_DRIVERS_IN_PERIOD_SQL = _dominance("driver_name", 50, (2011, 2020))
+DOMINANT_TEAMS_SQL = _dominance("team_name", 100)
+DOMINANT_TEAMS_IN_PERIOD_SQL = _dominance("team_name", 100, (2011, 2020))
+DRIVER_RANKING_SQL = _ranking("driver_name", 50, "driver_rank")
+TEAM_RANKING_SQL = _ranking("team_name", 100, "team_rank")
+TOP_DRIVER_TREND_SQL = _trend("driver_name", 50, "driver_rank", 10)
+TOP_TEAM_TREND_SQL = _trend("team_name", 100, "team_rank", 5)
+
+SEASON_CHAMPIONS_SQL = (
+    _with(PROCESSED_RESULTS_CTE, RACE_RESULTS_CTE, DRIVER_STANDINGS_CTE)
+    + """
+SELECT race_year, driver_name, driver_nationality, total_points, wins
+FROM driver_standings WHERE rank = 1"""
+)
+
+STANDINGS_TWO_SEASONS_SQL = (
+    _with(PROCESSED_RESULTS_CTE, RACE_RESULTS_CTE, DRIVER_STANDINGS_CTE)
+    + """
+SELECT a.driver_name, a.total_points AS total_points_a, a.wins AS wins_a, a.rank AS rank_a,
+       b.total_points AS total_points_b, b.wins AS wins_b, b.rank AS rank_b
+FROM driver_standings a JOIN driver_standings b ON a.driver_name = b.driver_name
+WHERE a.race_year = 2018 AND b.race_year = 2020"""
+)
+
+DRIVER_STANDINGS_SQL = (
+    _with(PROCESSED_RESULTS_CTE, RACE_RESULTS_CTE, DRIVER_STANDINGS_CTE)
+    + "\nSELECT race_year, driver_name, driver_nationality, total_points, wins, rank FROM driver_standings"
+)
+CONSTRUCTOR_STANDINGS_SQL = (
+    _with(PROCESSED_RESULTS_CTE, RACE_RESULTS_CTE, CONSTRUCTOR_STANDINGS_CTE)
+    + "\nSELECT race_year, team, total_points, wins, rank FROM constructor_standings"
+)
+RACE_RESULTS_SQL = (
+    _with(PROCESSED_RESULTS_CTE, RACE_RESULTS_CTE)
+    + """
+SELECT race_year, race_name, race_date, circuit_location, driver_name, driver_number, driver_nationality,
+       team, grid, fastest_lap, race_time, points, position, race_id, file_date
+FROM race_results"""
+)
+CALCULATED_RACE_RESULTS_SQL = (
+    _with(PROCESSED_RESULTS_CTE, CALCULATED_RACE_RESULTS_CTE)
+    + """
+SELECT race_year, team_name, driver_id, driver_name, race_id, position, points, calculated_points
+FROM calculated_race_results"""
+)
