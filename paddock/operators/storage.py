@@ -78,6 +78,26 @@ def _partition_filter(df_touched: DataFrame, column: str):
     return values
 
 
+def _value_filter(column: str, values: list):
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+def _listed_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Partition folder values under ``path`` (a file-system listing, no Spark job)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+
 def rewrite_partitions(
     spark: SparkSession,
     path: str,
@@ -109,19 +129,22 @@ def rewrite_partitions(
     else:
         if not values:
             return
-        touched = current.filter(F.col(partition_col).isin(values))
+        touched = current.filter(_value_filter(partition_col, values))
     new_rows = change(touched.select(*current.columns), incoming)
     staging = _staging_folder(path)
     write_partitioned(new_rows.select(*current.columns), staging, partition_col, mode="overwrite")
-    staged = spark.read.parquet(staging) if has_data_files(spark, staging) else None
-    if staged is not None:
-        overwrite_partitions(staged.select(*current.columns), path, partition_col)
+    if has_data_files(spark, staging):
+        # Staging is already laid out by partition; copy it over without a shuffle.
+        (
+            spark.read.parquet(staging).select(*current.columns)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col).parquet(path)
+        )
     if drop_emptied and values is not None:
-        kept = set()
-        if staged is not None:
-            kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        kept = set(_listed_partitions(spark, staging, partition_col))
         for v in values:
-            if v not in kept:
+            name = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
+            if name not in kept:
                 drop_partition(spark, path, partition_col, v)
     delete_own_folder(spark, staging)
 
@@ -143,6 +166,7 @@ def upsert_table(
     keys: Sequence[str],
     partition_col: str,
     key_may_move: bool = False,
+    validate: bool = True,
 ) -> None:
     """Keyed upsert into a stored table, rewriting only the touched partitions.
 
@@ -150,8 +174,11 @@ def upsert_table(
     rejected.  When a key's partition value can change between loads
     (``key_may_move``), the partitions that already hold incoming keys are
     rewritten too, so a moved key never stays behind in its old partition.
+    ``validate=False`` skips the key check for sources that are unique by
+    construction (cleaned deliveries), saving a pass over the data.
     """
-    require_keys(source, keys, name=path)
+    if validate:
+        require_keys(source, keys, name=path)
     also = None
     if key_may_move and has_data_files(spark, path):
         stored = spark.read.parquet(path).select(*keys, partition_col)
@@ -221,3 +248,11 @@ def create_table_as(spark: SparkSession, table: str, query: DataFrame, location:
 def write_external(spark: SparkSession, df: DataFrame, table: str, location: str) -> None:
     """A named table at a chosen location; dropping the table keeps its files."""
     df.write.mode("overwrite").option("path", location).format("parquet").saveAsTable(table)
+
+
+def rewrite_table(spark: SparkSession, path: str, transform) -> None:
+    """Rewrite a whole unpartitioned table through a transform (read, stage, replace)."""
+    staging = _staging_folder(path)
+    transform(spark.read.parquet(path)).write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    delete_own_folder(spark, staging)
