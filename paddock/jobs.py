@@ -195,10 +195,10 @@ def replay_delivery_unchanged(spark: SparkSession, folder: str) -> DataFrame:
 
 # Processed tables after all deliveries (one-pass state) -------------------------
 
-def _state(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _state(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
     from paddock.plans.state import processed_state
 
-    return processed_state(_tables(spark, folder), name)
+    return processed_state(_tables(spark, folder), name, columns=columns)
 
 
 def _last_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -289,21 +289,21 @@ def duplicate_result_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Races where one driver holds more than one stored result."""
     from paddock.plans.checks import duplicate_result_keys as dups
 
-    return dups(_state(spark, folder, "results"))
+    return dups(_state(spark, folder, "results", []))
 
 
 def rows_per_race(spark: SparkSession, folder: str) -> DataFrame:
     """Stored results and lap rows per race."""
     from paddock.plans.checks import rows_per_race as per_race
 
-    return per_race(_state(spark, folder, "results"), _state(spark, folder, "lap_times"))
+    return per_race(_state(spark, folder, "results", []), _state(spark, folder, "lap_times", []))
 
 
 def orphan_results(spark: SparkSession, folder: str) -> DataFrame:
     """Results the star join would drop, with the missing dimension flagged."""
     from paddock.plans.checks import orphan_results as orphans
 
-    return orphans(_state(spark, folder, "results"), _state(spark, folder, "races"),
+    return orphans(_state(spark, folder, "results", ["constructor_id"]), _state(spark, folder, "races"),
                    _state(spark, folder, "drivers"), _state(spark, folder, "constructors"))
 
 
@@ -311,7 +311,7 @@ def lap_count_check(spark: SparkSession, folder: str) -> DataFrame:
     """Entries whose lap rows disagree with the laps their result reports."""
     from paddock.plans.checks import lap_count_check as check
 
-    return check(_state(spark, folder, "results"), _state(spark, folder, "lap_times"))
+    return check(_state(spark, folder, "results", ["laps"]), _state(spark, folder, "lap_times", []))
 
 
 # Race insights -------------------------------------------------------------------
@@ -320,35 +320,35 @@ def fastest_lap_per_race(spark: SparkSession, folder: str) -> DataFrame:
     """The fastest recorded lap of each race and who set it."""
     from paddock.plans.insights import fastest_lap_per_race as fastest
 
-    return fastest(_state(spark, folder, "lap_times"))
+    return fastest(_state(spark, folder, "lap_times", ["milliseconds"]))
 
 
 def laps_led_per_season(spark: SparkSession, folder: str) -> DataFrame:
     """Laps led per driver and season, ranked within the season."""
     from paddock.plans.insights import laps_led_per_season as led
 
-    return led(_state(spark, folder, "lap_times"), _state(spark, folder, "races"))
+    return led(_state(spark, folder, "lap_times", ["position"]), _state(spark, folder, "races"))
 
 
 def pit_stop_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Pit stops, total and fastest stop time per race and team."""
     from paddock.plans.insights import pit_stop_summary as summary
 
-    return summary(_state(spark, folder, "pit_stops"), _state(spark, folder, "results"))
+    return summary(_state(spark, folder, "pit_stops", ["milliseconds"]), _state(spark, folder, "results", ["constructor_id"]))
 
 
 def grid_to_finish_gain(spark: SparkSession, folder: str) -> DataFrame:
     """Average places gained from grid to finish per driver and season."""
     from paddock.plans.insights import grid_to_finish_gain as gain
 
-    return gain(_state(spark, folder, "results"), _state(spark, folder, "races"))
+    return gain(_state(spark, folder, "results", ["grid", "position"]), _state(spark, folder, "races"))
 
 
 def pole_to_win(spark: SparkSession, folder: str) -> DataFrame:
     """Per season, how often the pole sitter won."""
     from paddock.plans.insights import pole_to_win as conversion
 
-    return conversion(_state(spark, folder, "qualifying"), _state(spark, folder, "results"),
+    return conversion(_state(spark, folder, "qualifying", ["driver_id", "position"]), _state(spark, folder, "results", ["position"]),
                       _state(spark, folder, "races"))
 
 

@@ -18,8 +18,9 @@ from paddock.sources.delivered import DeliveredTables
 def race_results_runs(tables: DeliveredTables, up_to: str | None = None, now: Column | None = None,
                       source: str = DEFAULT_SOURCE) -> DataFrame:
     """The rows every delivery's race_results run merges, keyed by ``file_date``."""
+    needed = ["constructor_id", "grid", "fastest_lap", "time", "points", "position"]
     return P.race_results_rows(
-        cleaned_batches(tables, "results", source, now, up_to),
+        cleaned_batches(tables, "results", source, now, up_to, needed),
         shaped_all(tables, "races", source, now, up_to),
         shaped_all(tables, "circuits", source, now, up_to),
         shaped_all(tables, "drivers", source, now, up_to),
@@ -44,7 +45,7 @@ def constructor_standings_state(tables: DeliveredTables, up_to: str | None = Non
 def calculated_runs(tables: DeliveredTables, up_to: str | None = None) -> DataFrame:
     """The rows every delivery's calculated_race_results merge sees, keyed by ``file_date``."""
     return P.calculated_run_rows(
-        cleaned_batches(tables, "results", up_to=up_to),
+        cleaned_batches(tables, "results", up_to=up_to, columns=["constructor_id", "position", "points"]),
         shaped_all(tables, "drivers", up_to=up_to),
         shaped_all(tables, "constructors", up_to=up_to),
         shaped_all(tables, "races", up_to=up_to),

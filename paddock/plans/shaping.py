@@ -209,7 +209,7 @@ def shape(spec: FeedSpec | str, df: DataFrame, source, file_date, now: Column |
     return SHAPERS[spec.name](df, source, file_date, now)
 
 
-def clean_fact(spec: FeedSpec | str, shaped: DataFrame) -> DataFrame:
+def clean_fact(spec: FeedSpec | str, shaped: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per-delivery cleaning of a shaped fact feed.
 
     Rows missing a required key are rejected.  Results keep one row per race
@@ -217,10 +217,18 @@ def clean_fact(spec: FeedSpec | str, shaped: DataFrame) -> DataFrame:
     The other facts collapse exact repeats; their promise is that rows equal
     on the merge key and delivery are copies, so one row per key remains.
     Grouping includes ``file_date``, so this works on one delivery or on all
-    deliveries at once.
+    deliveries at once.  ``columns`` keeps only those columns (plus keys):
+    projecting before the deduplication keeps unused columns out of the
+    shuffle, since Spark cannot prune fields of the packed row.
     """
     spec = feed(spec) if isinstance(spec, str) else spec
     df = reject_null(shaped, spec.required)
+    if columns is not None:
+        keep = ["file_date", *spec.merge_keys, *spec.required]
+        if spec.name == "results":
+            keep += ["race_id", "driver_id", "result_id"]
+        keep += [c for c in columns if c not in keep]
+        df = df.select(*[c for c in shaped.columns if c in keep])
     if spec.name == "results":
         return dedupe_by_key(df, ["file_date", "race_id", "driver_id"], ["result_id"])
     return dedupe_by_key(df, ["file_date", *spec.merge_keys], [])

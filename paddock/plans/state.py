@@ -38,13 +38,14 @@ def shaped_all(tables: DeliveredTables, name: str, source: str = DEFAULT_SOURCE,
 
 
 def cleaned_batches(tables: DeliveredTables, name: str, source: str = DEFAULT_SOURCE,
-                    now: Column | None = None, up_to: str | None = None) -> DataFrame:
+                    now: Column | None = None, up_to: str | None = None,
+                    columns: list[str] | None = None) -> DataFrame:
     """Every delivery of a fact feed, shaped and cleaned per delivery.
 
     Restricted to one ``file_date``, this equals the processed rows that
     delivery's load wrote.
     """
-    return clean_fact(name, shaped_all(tables, name, source, now, up_to))
+    return clean_fact(name, shaped_all(tables, name, source, now, up_to), columns)
 
 
 def dimension_state(tables: DeliveredTables, name: str, file_date: str, source: str = DEFAULT_SOURCE,
@@ -54,16 +55,21 @@ def dimension_state(tables: DeliveredTables, name: str, file_date: str, source:
 
 
 def fact_state(tables: DeliveredTables, name: str, up_to: str | None = None, source: str = DEFAULT_SOURCE,
-               now: Column | None = None) -> DataFrame:
-    """A processed fact after loading every delivery up to ``up_to`` in order."""
+               now: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+    """A processed fact after loading every delivery up to ``up_to`` in order.
+
+    ``columns`` restricts the result to the columns a query needs (keys are
+    always kept), which keeps the rest out of both shuffles.
+    """
     spec = feed(name)
-    return latest_by_key(cleaned_batches(tables, name, source, now, up_to), list(spec.merge_keys))
+    return latest_by_key(cleaned_batches(tables, name, source, now, up_to, columns), list(spec.merge_keys))
 
 
 def processed_state(tables: DeliveredTables, name: str, last: str | None = None,
-                    source: str = DEFAULT_SOURCE, now: Column | None = None) -> DataFrame:
+                    source: str = DEFAULT_SOURCE, now: Column | None = None,
+                    columns: list[str] | None = None) -> DataFrame:
     """Any processed table after loading every delivery up to ``last`` (default: all)."""
     spec = feed(name)
     if spec.is_fact:
-        return fact_state(tables, name, last, source, now)
+        return fact_state(tables, name, last, source, now, columns)
     return dimension_state(tables, name, last or tables.last_delivery(), source, now)

@@ -20,6 +20,10 @@ def _declared_columns(spec: FeedSpec) -> list[str]:
     return [f.name for f in _parse_datatype_string(spec.schema).fields]
 
 
+# Delivery dates already listed, per (folder, modification stamp).
+_DATES: dict[tuple[str, int], list[str]] = {}
+
+
 class DeliveredTables:
     """The delivered feed tables of one folder: ``<folder>/<feed>.parquet``."""
 
@@ -31,9 +35,13 @@ class DeliveredTables:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """All deliveries of a feed: the declared columns plus ``file_date``."""
+        """All deliveries of a feed: the declared columns plus ``file_date``.
+
+        The declared schema is given to the reader, so no job is spent
+        inferring it from file footers.
+        """
         spec = feed(name)
-        df = self.spark.read.parquet(self.path(name))
+        df = self.spark.read.schema(f"{spec.schema}, file_date STRING").parquet(self.path(name))
         return df.select(*_declared_columns(spec), "file_date")
 
     def batch(self, name: str, file_date: str) -> DataFrame:
@@ -48,11 +56,18 @@ class DeliveredTables:
         ``file_date`` values of that small, fixed-size feed list them all; the
         list is tiny (one entry per delivery).
         """
-        rows = (
-            self.spark.read.parquet(self.path("circuits"))
-            .select("file_date").distinct().orderBy("file_date").collect()
-        )
-        return [r[0] for r in rows]
+        key = (self.folder, self._stamp())
+        if key not in _DATES:
+            rows = self.table("circuits").select("file_date").distinct().orderBy("file_date").collect()
+            _DATES[key] = [r[0] for r in rows]
+        return list(_DATES[key])
+
+    def _stamp(self) -> int:
+        """Modification time of the circuits table, so a rewritten landing zone is listed again."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path("circuits"))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getFileStatus(path).getModificationTime())
 
     def last_delivery(self) -> str:
         return self.delivery_dates()[-1]
