@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -26,6 +27,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
