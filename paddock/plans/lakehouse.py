@@ -44,6 +44,41 @@ PARTITION_COLUMN = {
 }
 
 
+# Declared schemas of the stored tables, in column order.
+SCHEMAS = {
+    "circuits": "circuit_id BIGINT, circuit_ref STRING, name STRING, location STRING, race_country STRING, "
+                "latitude DOUBLE, longitude DOUBLE, altitude INT, source STRING, file_date STRING, "
+                "ingestion_date TIMESTAMP",
+    "races": "race_id BIGINT, race_year INT, round INT, circuit_id BIGINT, name STRING, ingestion_date TIMESTAMP, "
+             "race_timestamp TIMESTAMP, source STRING, file_date STRING",
+    "constructors": "constructor_id BIGINT, constructor_ref STRING, name STRING, nationality STRING, "
+                    "ingestion_date TIMESTAMP, source STRING, file_date STRING",
+    "drivers": "driver_id BIGINT, driver_ref STRING, number INT, code STRING, name STRING, dob DATE, "
+               "nationality STRING, ingestion_date TIMESTAMP, source STRING, file_date STRING",
+    "results": "result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, number INT, grid INT, "
+               "position INT, position_text STRING, position_order INT, points FLOAT, laps INT, time STRING, "
+               "milliseconds INT, fastest_lap INT, rank INT, fastest_lap_time STRING, fastest_lap_speed FLOAT, "
+               "ingestion_date TIMESTAMP, source STRING, file_date STRING",
+    "pit_stops": "race_id BIGINT, driver_id BIGINT, stop STRING, lap INT, time STRING, duration STRING, "
+                 "milliseconds INT, ingestion_date TIMESTAMP, source STRING, file_date STRING",
+    "lap_times": "race_id BIGINT, driver_id BIGINT, lap INT, position INT, time STRING, milliseconds INT, "
+                 "ingestion_date TIMESTAMP, source STRING, file_date STRING",
+    "qualifying": "qualify_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, number INT, "
+                  "position INT, q1 STRING, q2 STRING, q3 STRING, ingestion_date TIMESTAMP, source STRING, "
+                  "file_date STRING",
+    "race_results": "race_year INT, race_name STRING, race_date TIMESTAMP, circuit_location STRING, "
+                    "driver_name STRING, driver_number INT, driver_nationality STRING, team STRING, grid INT, "
+                    "fastest_lap INT, race_time STRING, points FLOAT, position INT, race_id BIGINT, "
+                    "file_date STRING, created_date TIMESTAMP",
+    "driver_standings": "race_year INT, driver_name STRING, driver_nationality STRING, total_points DOUBLE, "
+                        "wins BIGINT, rank INT",
+    "constructor_standings": "race_year INT, team STRING, total_points DOUBLE, wins BIGINT, rank INT",
+    "calculated_race_results": "race_year INT, team_name STRING, driver_id BIGINT, driver_name STRING, "
+                               "race_id BIGINT, position INT, points INT, calculated_points INT, "
+                               "created_date DATE, updated_date DATE",
+}
+
+
 def race_bucket(width: int = RACE_BUCKET_WIDTH):
     return F.floor(F.col("race_id") / F.lit(width)).cast("bigint")
 
@@ -70,8 +105,17 @@ class Lakehouse:
         return has_data_files(spark, self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """A stored table in its declared column order, helper columns dropped."""
-        return spark.read.parquet(self.path(table)).select(*self.columns(table))
+        """A stored table in its declared schema and column order, helper columns dropped.
+
+        A table that holds no data yet (for example after an empty delivery)
+        reads as an empty DataFrame of the declared schema.
+        """
+        if not self.exists(spark, table):
+            return spark.createDataFrame([], SCHEMAS[table])
+        schema = SCHEMAS[table]
+        if PARTITION_COLUMN.get(table) == "race_bucket":
+            schema += ", race_bucket BIGINT"
+        return spark.read.schema(schema).parquet(self.path(table)).select(*self.columns(table))
 
     def read_stored(self, spark: SparkSession, table: str) -> DataFrame:
         """A stored table with its partition column, as written."""
