@@ -97,9 +97,12 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
 
 
 def affected_seasons(race_results: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """All race_results rows of every season the batch touches (a semi join, no collect)."""
-    seasons = batch_rows.select("race_year").distinct()
-    return race_results.join(seasons, ["race_year"], "left_semi")
+    """All race_results rows of every season the batch touches (a semi join, no collect).
+
+    The join is NULL-safe: rows whose season is unknown form one season too.
+    """
+    seasons = batch_rows.select(F.col("race_year").alias("_season")).distinct()
+    return race_results.join(seasons, F.col("race_year").eqNullSafe(F.col("_season")), "left_semi")
 
 
 def calculated_run_rows(results: DataFrame, drivers: DataFrame, constructors: DataFrame,
