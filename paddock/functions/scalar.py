@@ -67,3 +67,14 @@ def cast_to_schema(df, schema: str):
 
     fields = _parse_datatype_string(schema).fields
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+
+
+# A lap time as delivered: minutes, two-digit seconds and milliseconds ("1:41.958").
+LAP_TIME_PATTERN = r"^(\d+):(\d{2})\.(\d{3})$"
+
+
+def fn_lap_time_ms(s: Column | str) -> Column:
+    """A ``m:ss.SSS`` lap time in milliseconds; NULL for ``\\N``, blanks or anything else."""
+    c = _col(s)
+    part = [F.regexp_extract(c, LAP_TIME_PATTERN, i) for i in (1, 2, 3)]
+    return part[0].try_cast("int") * 60000 + part[1].try_cast("int") * 1000 + part[2].try_cast("int")

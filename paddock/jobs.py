@@ -646,3 +646,16 @@ def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
     path = _lake(spark, "profile").path("results")
     write_partitioned(_state(spark, folder, "results"), path, "race_id")
     return profile(spark.read.parquet(path), ["race_id"]).select(F.col("race_id").cast("bigint"), "row_count")
+
+
+def constructor_champions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which team led each season: every team ranked first in the final constructor standings."""
+    st = derived.constructor_standings_state(_tables(spark, folder))
+    return st.filter(F.col("rank") == 1).select("race_year", "team", "total_points", "wins")
+
+
+def qualifying_gap_to_pole(spark: SparkSession, folder: str) -> DataFrame:
+    """Best qualifying lap of each driver per race, and the gap to the fastest lap of that race."""
+    from paddock.plans.insights import qualifying_gap_to_pole as gaps
+
+    return gaps(_state(spark, folder, "qualifying", ["driver_id", "q1", "q2", "q3"]))

@@ -418,3 +418,30 @@ RESULTS_STATE_SQL = _with(PROCESSED_RESULTS_CTE) + """
 SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
        position, points, file_date
 FROM results_state"""
+
+CONSTRUCTOR_CHAMPIONS_SQL = (
+    _with(PROCESSED_RESULTS_CTE, RACE_RESULTS_CTE, CONSTRUCTOR_STANDINGS_CTE)
+    + "\nSELECT race_year, team, total_points, wins FROM constructor_standings WHERE rank = 1"
+)
+
+QUALIFYING_GAP_TO_POLE_SQL = _with(QUALIFYING_STATE_CTE) + r""",
+parsed AS (
+    SELECT raceId, driverId, least(
+        TRY_CAST(regexp_extract(q1, '^(\d+):(\d{2})\.(\d{3})$', 1) AS INTEGER) * 60000
+          + TRY_CAST(regexp_extract(q1, '^(\d+):(\d{2})\.(\d{3})$', 2) AS INTEGER) * 1000
+          + TRY_CAST(regexp_extract(q1, '^(\d+):(\d{2})\.(\d{3})$', 3) AS INTEGER),
+        TRY_CAST(regexp_extract(q2, '^(\d+):(\d{2})\.(\d{3})$', 1) AS INTEGER) * 60000
+          + TRY_CAST(regexp_extract(q2, '^(\d+):(\d{2})\.(\d{3})$', 2) AS INTEGER) * 1000
+          + TRY_CAST(regexp_extract(q2, '^(\d+):(\d{2})\.(\d{3})$', 3) AS INTEGER),
+        TRY_CAST(regexp_extract(q3, '^(\d+):(\d{2})\.(\d{3})$', 1) AS INTEGER) * 60000
+          + TRY_CAST(regexp_extract(q3, '^(\d+):(\d{2})\.(\d{3})$', 2) AS INTEGER) * 1000
+          + TRY_CAST(regexp_extract(q3, '^(\d+):(\d{2})\.(\d{3})$', 3) AS INTEGER)) AS best_ms
+    FROM quali_state
+),
+per_driver AS (
+    SELECT raceId, driverId, min(best_ms) AS best_ms FROM parsed WHERE best_ms IS NOT NULL
+    GROUP BY raceId, driverId
+)
+SELECT raceId AS race_id, driverId AS driver_id, best_ms,
+       best_ms - min(best_ms) OVER (PARTITION BY raceId) AS gap_ms
+FROM per_driver"""

@@ -32,9 +32,20 @@ CASES = {
     "partition_profile": R.PARTITION_PROFILE_SQL,
     "create_table_as_select": R.CREATE_TABLE_AS_SELECT_SQL,
     "export_to_folder": R.RACE_RESULTS_SQL,
+    "constructor_champions": R.CONSTRUCTOR_CHAMPIONS_SQL,
+    "qualifying_gap_to_pole": R.QUALIFYING_GAP_TO_POLE_SQL,
 }
 
 
+def test_lap_time_parsing(spark):
+    from paddock.functions.scalar import fn_lap_time_ms
+
+    # Made-up lap strings, including the tokens feeds send for "no time".
+    df = spark.createDataFrame([("1:41.958",), ("\\N",), ("",), (None,), ("12:05.001",), ("1:4.9",)], "t STRING")
+    got = [r[0] for r in df.select(fn_lap_time_ms("t")).collect()]
+    assert got == [101958, None, None, None, 725001, None]
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, medium_dir, name):
     df = getattr(jobs, name)(spark, medium_dir)
