@@ -39,9 +39,14 @@ def write_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
-    """Write a table partitioned by a column (a folder per value)."""
-    df.repartition(column).write.mode(mode).partitionBy(column).parquet(path)
+def write_partitioned(df: DataFrame, path: str, column: str | Sequence[str], mode: str = "overwrite") -> None:
+    """Write a table partitioned by one or more columns (a folder per value).
+
+    Rows are first shuffled by the partition columns, so each partition is
+    written by one task as one file rather than one file per input task.
+    """
+    cols = [column] if isinstance(column, str) else list(column)
+    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
 
 
 def write_path(df: DataFrame, path: str, mode: str = "error") -> None:
@@ -71,37 +76,69 @@ def _staging_folder(path: str) -> str:
     return f"{path.rstrip('/')}.__staging_{uuid.uuid4().hex[:10]}"
 
 
-def _partition_filter(df_touched: DataFrame, column: str):
-    values = [r[0] for r in df_touched.select(column).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    if len(values) > MAX_LISTED_PARTITIONS:
-        return None
-    return values
+def _columns(partition_col: str | Sequence[str]) -> list[str]:
+    return [partition_col] if isinstance(partition_col, str) else list(partition_col)
 
 
-def _value_filter(column: str, values: list):
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | F.col(column).isNull()
+def _partition_filter(df_touched: DataFrame, cols: list[str]):
+    """Distinct touched partition values (tuples), or None when there are too many to list."""
+    rows = df_touched.select(*cols).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(rows) > MAX_LISTED_PARTITIONS:
+        return None
+    return [tuple(r) for r in rows]
+
+
+def _equals(column: str, value):
+    return F.col(column).isNull() if value is None else F.col(column) == F.lit(value)
+
+
+def _value_filter(cols: list[str], values: list[tuple]):
+    """A predicate on partition columns selecting exactly the listed partitions (static pruning)."""
+    if len(cols) == 1:
+        flat = [v[0] for v in values]
+        present = [v for v in flat if v is not None]
+        cond = F.col(cols[0]).isin(present) if present else F.lit(False)
+        if len(present) < len(flat):
+            cond = cond | F.col(cols[0]).isNull()
+        return cond
+    cond = F.lit(False)
+    for tup in values:
+        one = F.lit(True)
+        for c, v in zip(cols, tup):
+            one = one & _equals(c, v)
+        cond = cond | one
     return cond
 
 
-def _listed_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Partition folder values under ``path`` (a file-system listing, no Spark job)."""
+def _folder_value(value) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
+def _listed_partitions(spark: SparkSession, path: str, cols: list[str]) -> set[tuple[str, ...]]:
+    """Partition folder values under ``path`` as tuples of folder strings (a listing, no Spark job)."""
     if not path_exists(spark, path):
-        return []
+        return set()
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{column}="
-    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath)
-            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = fs.makeQualified(root).toString().rstrip("/")
+    found = set()
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        file_path = it.next().getPath()
+        if file_path.getName().startswith(("_", ".")):
+            continue
+        rel = file_path.getParent().toString()[len(base):].strip("/")
+        parts = rel.split("/") if rel else []
+        if len(parts) == len(cols) and all(p.startswith(f"{c}=") for p, c in zip(parts, cols)):
+            found.add(tuple(p.split("=", 1)[1] for p in parts))
+    return found
 
 
 def rewrite_partitions(
     spark: SparkSession,
     path: str,
-    partition_col: str,
+    partition_col: str | Sequence[str],
     incoming: DataFrame,
     change,
     drop_emptied: bool = True,
@@ -109,52 +146,55 @@ def rewrite_partitions(
 ) -> None:
     """Apply ``change(touched_target, incoming) -> new rows`` to the touched partitions.
 
-    Touched partitions are those holding ``incoming`` rows (by ``partition_col``).
-    ``change`` returns the full new contents of those partitions, which
-    replace them; partitions that end up empty are dropped when
+    Touched partitions are those holding ``incoming`` rows (by the partition
+    columns).  ``change`` returns the full new contents of those partitions,
+    which replace them; partitions that end up empty are dropped when
     ``drop_emptied``.  ``also_touch`` adds partition values to rewrite (for
     example where incoming keys are already stored).  Other partitions keep
     their files.
     """
+    cols = _columns(partition_col)
     if not has_data_files(spark, path):
-        write_partitioned(change(None, incoming), path, partition_col, mode="overwrite")
+        write_partitioned(change(None, incoming), path, cols, mode="overwrite")
         return
     current = spark.read.parquet(path)
-    touched_values = incoming.select(partition_col)
+    touched_values = incoming.select(*cols)
     if also_touch is not None:
-        touched_values = touched_values.unionByName(also_touch.select(partition_col))
-    values = _partition_filter(touched_values, partition_col)
+        touched_values = touched_values.unionByName(also_touch.select(*cols))
+    values = _partition_filter(touched_values, cols)
     if values is None:
-        touched = current.join(touched_values.distinct(), partition_col, "left_semi")
+        t = touched_values.distinct().select(*[F.col(c).alias(f"_t_{c}") for c in cols])
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"_t_{c}"))
+        touched = current.join(t, cond, "left_semi")
     else:
         if not values:
             return
-        touched = current.filter(_value_filter(partition_col, values))
+        touched = current.filter(_value_filter(cols, values))
     new_rows = change(touched.select(*current.columns), incoming)
     staging = _staging_folder(path)
-    write_partitioned(new_rows.select(*current.columns), staging, partition_col, mode="overwrite")
+    write_partitioned(new_rows.select(*current.columns), staging, cols, mode="overwrite")
     if has_data_files(spark, staging):
         # Staging is already laid out by partition; copy it over without a shuffle.
         (
             spark.read.parquet(staging).select(*current.columns)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col).parquet(path)
+            .partitionBy(*cols).parquet(path)
         )
     if drop_emptied and values is not None:
-        kept = set(_listed_partitions(spark, staging, partition_col))
+        kept = _listed_partitions(spark, staging, cols)
         for v in values:
-            name = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
-            if name not in kept:
-                drop_partition(spark, path, partition_col, v)
+            if tuple(_folder_value(x) for x in v) not in kept:
+                drop_partition(spark, path, cols, v)
     delete_own_folder(spark, staging)
 
 
-def drop_partition(spark: SparkSession, path: str, column: str, value) -> None:
+def drop_partition(spark: SparkSession, path: str, column: str | Sequence[str], value) -> None:
     """Remove one partition folder of a table (``ALTER TABLE ... DROP PARTITION``)."""
-    if value is None:
-        part = f"{path.rstrip('/')}/{column}=__HIVE_DEFAULT_PARTITION__"
-    else:
-        part = f"{path.rstrip('/')}/{column}={value}"
+    cols = _columns(column)
+    vals = value if isinstance(value, tuple) else (value,)
+    part = path.rstrip("/") + "".join(f"/{c}={_folder_value(v)}" for c, v in zip(cols, vals))
     if path_exists(spark, part):
         delete_own_folder(spark, part)
 
@@ -164,7 +204,7 @@ def upsert_table(
     source: DataFrame,
     path: str,
     keys: Sequence[str],
-    partition_col: str,
+    partition_col: str | Sequence[str],
     key_may_move: bool = False,
     validate: bool = True,
 ) -> None:
@@ -180,9 +220,10 @@ def upsert_table(
     if validate:
         require_keys(source, keys, name=path)
     also = None
+    cols = _columns(partition_col)
     if key_may_move and has_data_files(spark, path):
-        stored = spark.read.parquet(path).select(*keys, partition_col)
-        also = stored.join(source.select(*keys), list(keys), "left_semi").select(partition_col)
+        stored = spark.read.parquet(path).select(*keys, *cols)
+        also = stored.join(source.select(*keys), list(keys), "left_semi").select(*cols)
     rewrite_partitions(
         spark,
         path,

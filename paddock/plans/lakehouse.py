@@ -2,8 +2,11 @@
 
 Tables are Parquet folders.  Processed facts are partitioned by a range
 bucket of ``race_id`` (``race_bucket``), so an upsert rewrites only the
-buckets a delivery touches without creating one folder per race;
-presentation tables are partitioned by season.  The helper partition column
+buckets a delivery touches without creating one folder per race.  Race
+results and scores are partitioned by season and then race bucket: seasons
+grow with the data, so a delivery rewrites only its (season, bucket)
+partitions, while standings still prune whole seasons.  Standings are
+partitioned by season.  The helper partition column
 is dropped when a table is read.  Each table can also be registered in the
 catalog under the ``processed`` and ``presentation`` databases.
 """
@@ -37,10 +40,10 @@ PARTITION_COLUMN = {
     "pit_stops": "race_bucket",
     "lap_times": "race_bucket",
     "qualifying": "race_bucket",
-    "race_results": "race_year",
+    "race_results": ("race_year", "race_bucket"),
     "driver_standings": "race_year",
     "constructor_standings": "race_year",
-    "calculated_race_results": "race_year",
+    "calculated_race_results": ("race_year", "race_bucket"),
 }
 
 
@@ -79,6 +82,13 @@ SCHEMAS = {
 }
 
 
+def partition_columns(table: str) -> list[str]:
+    part = PARTITION_COLUMN.get(table)
+    if part is None:
+        return []
+    return [part] if isinstance(part, str) else list(part)
+
+
 def race_bucket(width: int = RACE_BUCKET_WIDTH):
     return F.floor(F.col("race_id") / F.lit(width)).cast("bigint")
 
@@ -113,7 +123,7 @@ class Lakehouse:
         if not self.exists(spark, table):
             return spark.createDataFrame([], SCHEMAS[table])
         schema = SCHEMAS[table]
-        if PARTITION_COLUMN.get(table) == "race_bucket":
+        if "race_bucket" in partition_columns(table):
             schema += ", race_bucket BIGINT"
         return spark.read.schema(schema).parquet(self.path(table)).select(*self.columns(table))
 
@@ -122,8 +132,8 @@ class Lakehouse:
         return spark.read.parquet(self.path(table))
 
     def with_partition(self, table: str, df: DataFrame) -> DataFrame:
-        part = PARTITION_COLUMN.get(table)
-        if part == "race_bucket":
+        """Add the helper partition column a stored table needs (``race_bucket``)."""
+        if "race_bucket" in partition_columns(table):
             return df.withColumn("race_bucket", race_bucket(self.bucket_width))
         return df
 

@@ -83,3 +83,19 @@ def test_write_path_error_mode_refuses_existing_data(spark, workdir):
         write_path(df, path, "error")
     write_path(df, path, "overwrite")
     assert spark.read.parquet(path).count() == 1
+
+
+def test_two_level_partitions_rewrite_only_touched_pairs(spark, workdir):
+    path = os.path.join(workdir, "two_level")
+    first = spark.createDataFrame([(k, 2000 + k % 2, k // 10, k) for k in range(40)],
+                                  "k INT, season INT, bucket INT, v INT")
+    upsert_table(spark, first, path, ["k"], ["season", "bucket"])
+    season_dir = os.path.join(path, "season=2000")
+    before = {b: sorted(os.listdir(os.path.join(season_dir, b))) for b in os.listdir(season_dir)}
+    upsert_table(spark, spark.createDataFrame([(12, 2000, 1, -1)], "k INT, season INT, bucket INT, v INT"),
+                 path, ["k"], ["season", "bucket"])
+    after = {b: sorted(os.listdir(os.path.join(season_dir, b))) for b in os.listdir(season_dir)}
+    assert after["bucket=0"] == before["bucket=0"] and after["bucket=2"] == before["bucket=2"]
+    assert after["bucket=1"] != before["bucket=1"]
+    assert rows(spark.read.parquet(path).filter("k = 12").select("v")) == [(-1,)]
+    assert spark.read.parquet(path).count() == 40
