@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""SQL (DuckDB dialect) stating what the jobs return.
 
 Each constant computes one job's result directly from the delivered feed
 tables, registered as views under their feed names.  The SQL resolves the

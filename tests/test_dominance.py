@@ -1,9 +1,9 @@
-"""Dominance analyses and standings match the reference SQL."""
+"""Dominance analyses and standings match their expected SQL."""
 
 import pytest
 
 from paddock import jobs
-from paddock.plans import reference_sql as R
+from paddock.plans import expected_sql as R
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, medium_dir, name, sql):
+def test_matches_expected_sql(spark, medium_dir, name, sql):
     df = getattr(jobs, name)(spark, medium_dir)
     assert_same_rows(df, medium_dir, sql)
 

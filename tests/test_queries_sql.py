@@ -1,9 +1,9 @@
-"""Exploration, check, insight and change queries match the reference SQL."""
+"""Exploration, check, insight and change queries match their expected SQL."""
 
 import pytest
 
 from paddock import jobs
-from paddock.plans import reference_sql as R
+from paddock.plans import expected_sql as R
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -47,7 +47,7 @@ def test_lap_time_parsing(spark):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, medium_dir, name):
+def test_matches_expected_sql(spark, medium_dir, name):
     df = getattr(jobs, name)(spark, medium_dir)
     assert_same_rows(df, medium_dir, CASES[name])
 
