@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.quality import latest_by_key
+from paddock.operators.quality import latest_by_key, reject_null
 from paddock.plans.shaping import clean_fact, shape
 from paddock.sources.delivered import DeliveredTables
 from paddock.sources.feeds import feed
@@ -62,7 +62,16 @@ def fact_state(tables: DeliveredTables, name: str, up_to: str | None = None, sou
     always kept), which keeps the rest out of both shuffles.
     """
     spec = feed(name)
-    return latest_by_key(cleaned_batches(tables, name, source, now, up_to, columns), list(spec.merge_keys))
+    if name == "results":
+        return latest_by_key(cleaned_batches(tables, name, source, now, up_to, columns), list(spec.merge_keys))
+    # Rows that agree on the merge key and the delivery are exact copies, so
+    # the last delivery's row per key is found in one aggregation; the
+    # per-delivery collapse of copies is implied.
+    shaped = reject_null(shaped_all(tables, name, source, now, up_to), spec.required)
+    if columns is not None:
+        keep = ["file_date", *spec.merge_keys, *[c for c in columns if c not in spec.merge_keys]]
+        shaped = shaped.select(*[c for c in shaped.columns if c in keep])
+    return latest_by_key(shaped, list(spec.merge_keys))
 
 
 def processed_state(tables: DeliveredTables, name: str, last: str | None = None,
