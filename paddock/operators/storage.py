@@ -143,6 +143,7 @@ def rewrite_partitions(
     change,
     drop_emptied: bool = True,
     also_touch: DataFrame | None = None,
+    schema: str | None = None,
 ) -> None:
     """Apply ``change(touched_target, incoming) -> new rows`` to the touched partitions.
 
@@ -151,13 +152,18 @@ def rewrite_partitions(
     which replace them; partitions that end up empty are dropped when
     ``drop_emptied``.  ``also_touch`` adds partition values to rewrite (for
     example where incoming keys are already stored).  Other partitions keep
-    their files.
+    their files.  ``schema`` (DDL, partition columns included) is the stored
+    table's schema; giving it saves inferring it on every read.
     """
     cols = _columns(partition_col)
     if not has_data_files(spark, path):
         write_partitioned(change(None, incoming), path, cols, mode="overwrite")
         return
-    current = spark.read.parquet(path)
+
+    def read(p):
+        return spark.read.schema(schema).parquet(p) if schema else spark.read.parquet(p)
+
+    current = read(path)
     touched_values = incoming.select(*cols)
     if also_touch is not None:
         touched_values = touched_values.unionByName(also_touch.select(*cols))
@@ -178,7 +184,7 @@ def rewrite_partitions(
     if has_data_files(spark, staging):
         # Staging is already laid out by partition; copy it over without a shuffle.
         (
-            spark.read.parquet(staging).select(*current.columns)
+            read(staging).select(*current.columns)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols).parquet(path)
         )
@@ -207,6 +213,7 @@ def upsert_table(
     partition_col: str | Sequence[str],
     key_may_move: bool = False,
     validate: bool = True,
+    schema: str | None = None,
 ) -> None:
     """Keyed upsert into a stored table, rewriting only the touched partitions.
 
@@ -231,6 +238,7 @@ def upsert_table(
         source,
         lambda target, incoming: incoming if target is None else upsert(target, incoming, keys),
         also_touch=also,
+        schema=schema,
     )
 
 

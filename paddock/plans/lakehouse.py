@@ -127,9 +127,16 @@ class Lakehouse:
             schema += ", race_bucket BIGINT"
         return spark.read.schema(schema).parquet(self.path(table)).select(*self.columns(table))
 
+    def stored_schema(self, table: str) -> str:
+        """The stored layout's schema: declared columns plus partition helper columns."""
+        schema = SCHEMAS[table]
+        if "race_bucket" in partition_columns(table):
+            schema += ", race_bucket BIGINT"
+        return schema
+
     def read_stored(self, spark: SparkSession, table: str) -> DataFrame:
-        """A stored table with its partition column, as written."""
-        return spark.read.parquet(self.path(table))
+        """A stored table with its partition columns, as written."""
+        return spark.read.schema(self.stored_schema(table)).parquet(self.path(table))
 
     def with_partition(self, table: str, df: DataFrame) -> DataFrame:
         """Add the helper partition column a stored table needs (``race_bucket``)."""
