@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, language_id, token_counts
+from paddock.llm import decontamination, language_id, mixing, substring_dedup, token_counts
 from paddock.llm.shipping import ship_package
 
 TOKEN_LIMIT = 512
@@ -27,6 +27,18 @@ def _fold(doc_id: str, folds: int):
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix in which sources weigh 1, 2, 3, 1, 2, 3, ..."""
+    plan = mixing.plan_mix(_table(spark, folder, "documents"), weights=(1, 2, 3), share=1.0, cap=3.0)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, as counts and a digest."""
+    found = substring_dedup.drop_repeated_passages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three of four folds; the fourth is held out."""
     docs = _table(spark, folder, "documents")
