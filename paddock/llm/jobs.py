@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, language_id, mixing, substring_dedup, token_counts
+from paddock.llm import decontamination, language_id, mixing, near_duplicates, substring_dedup, token_counts
 from paddock.llm.shipping import ship_package
 
 TOKEN_LIMIT = 512
@@ -39,6 +39,11 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, named by its smallest document id."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three of four folds; the fourth is held out."""
     docs = _table(spark, folder, "documents")
