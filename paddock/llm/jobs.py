@@ -11,7 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, language_id, mixing, near_duplicates, substring_dedup, token_counts
+from paddock.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    personal_data,
+    substring_dedup,
+    token_counts,
+)
 from paddock.llm.shipping import ship_package
 
 TOKEN_LIMIT = 512
@@ -52,6 +60,11 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and places of personal data in every document."""
+    return personal_data.personal_data_report(_table(spark, folder, "documents"))
+
+
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in benchmark items, in passages of ten words or more."""
     return decontamination.contamination_report(

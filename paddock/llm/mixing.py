@@ -120,7 +120,7 @@ def _sampled_words() -> Column:
 
 def first_words(text: Column, words: Column) -> Column:
     """The text up to the end of its first ``words`` words."""
-    pattern = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), words.cast("string"), F.lit("}"))
+    pattern = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), words.cast("string"), F.lit("}+"))
     return F.regexp_substr(text, pattern)
 
 
