@@ -16,6 +16,7 @@ from paddock.llm import (
     language_id,
     mixing,
     near_duplicates,
+    nearest_vectors,
     personal_data,
     substring_dedup,
     token_counts,
@@ -76,3 +77,8 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Exact byte-level BPE token counts of every document; the vocabulary lies in ``TOKENIZER_DIR``."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary, TOKEN_LIMIT)
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    return nearest_vectors.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
