@@ -20,10 +20,19 @@ from paddock.llm import (
     personal_data,
     substring_dedup,
     token_counts,
+    toxicity,
+    url_reputation,
 )
 from paddock.llm.shipping import ship_package
 
 TOKEN_LIMIT = 512
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,6 +75,15 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data.personal_data_report(_table(spark, folder, "documents"))
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of two of three folds; the third is held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(_fold("doc_id", 3) == 1, F.lit(False))
+    labelled = labels.where(~held_out).select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
+    found = toxicity.score_documents(docs, labelled.select("toxic", "text"))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in benchmark items, in passages of ten words or more."""
     return decontamination.contamination_report(
@@ -79,6 +97,20 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary, TOKEN_LIMIT)
 
 
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by url rules, else by what is known of its host.
+
+    A page shows the document whose number ends its path.  Where that document is
+    labelled, the page counts as judged: bad if it is toxic or of low quality.
+    """
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    labels = _table(spark, folder, "labels")
+    bad = labels.groupBy("doc_id").agg(F.max(((F.col("toxic") == 1) | (F.col("quality") == 0)).cast("int")).alias("bad"))
+    number = F.regexp_extract(url_reputation.split_url(F.col("url"))[1], r"/([0-9]+)(?:\.html|/)?$", 1).try_cast("long")
+    outcomes = pages.select("url", number.alias("doc_id")).join(bad, "doc_id")
+    return url_reputation.judge_urls(pages, outcomes, URL_RULES)
+
+
 def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one."""
     return nearest_vectors.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
