@@ -33,8 +33,9 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 32, 5
 #: Chance of at most 0, 1, 2, ... darts in a cell that gets one on average.
 AT_MOST = np.cumsum(np.exp(-1.0) / np.cumprod(np.concatenate(([1.0], np.arange(1, 16)))))
+LATE = np.uint64(2**64 - 1)
 #: Shingles whose darts are thrown at once.
-AT_ONCE = 100_000
+AT_ONCE = 20_000
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -82,12 +83,13 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, texts: np.ndarray
         hit = (time <= limit[text]) & (height <= weights[element])
         dart, text, time = dart[hit], text[hit], time[hit]
         place = text * size + (mix_bits(dart, 5) % np.uint64(size)).astype(np.int64)
-        order = np.lexsort((time, place))
-        place, dart = place[order], dart[order]
-        first = np.flatnonzero(np.diff(place, prepend=-1))
-        full = np.bincount(place[first] // size, minlength=n_texts) == size
-        first = first[full[place[first] // size]]
-        out.reshape(-1)[place[first]] = dart[first]
+        # A dart's name begins with its time, so that the earliest is the smallest.
+        name = (time * (1 << 18)).astype(np.uint64) << np.uint64(32) | dart & np.uint64(0xFFFFFFFF)
+        earliest = np.full(n_texts * size, LATE, dtype=np.uint64)
+        np.minimum.at(earliest, place, name)
+        earliest = earliest.reshape(n_texts, size)
+        full = open_texts & (earliest != LATE).all(axis=1)
+        out[full] = earliest[full]
         open_texts &= ~full
         darts *= 2
     return out
