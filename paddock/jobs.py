@@ -103,7 +103,9 @@ def _lake(spark: SparkSession, label: str):
     from paddock.plans.lakehouse import Lakehouse
     from paddock.session import new_run_folder
 
-    return Lakehouse(new_run_folder(spark, label))
+    root = new_run_folder(spark, label)
+    name = root.rpartition("-")[2]
+    return Lakehouse(root, processed_db=f"f1_processed_{name}", presentation_db=f"f1_presentation_{name}")
 
 
 def build_race_results(spark: SparkSession, folder: str, last: str | None = None) -> DataFrame:
@@ -568,9 +570,10 @@ def create_table_as_select(spark: SparkSession, folder: str) -> DataFrame:
 
 def race_results_through_views(spark: SparkSession, folder: str, season: int = 2019) -> DataFrame:
     """Query race results through a session view and a view shared between sessions."""
-    from paddock.plans.views import query_both_views
+    from paddock.plans.views import season_through_views
 
-    return query_both_views(spark, derived.race_results_state(_tables(spark, folder)), season)
+    _, shared = season_through_views(spark, derived.race_results_state(_tables(spark, folder)), season)
+    return shared
 
 
 # Row-level changes on stored results --------------------------------------------

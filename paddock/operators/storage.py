@@ -2,32 +2,26 @@
 
 Stored tables are Parquet folders addressed by path; a catalog entry can be
 laid over them for SQL access.  Plain Parquet has no transaction log, so a
-keyed upsert works partition by partition:
-
-1. read only the partitions the incoming rows touch (static partition pruning);
-2. apply the change as a DataFrame (anti join plus union);
-3. write the new partition contents to a fresh staging folder;
-4. replace exactly those partitions from staging with dynamic partition overwrite.
-
-Staging is needed because Spark cannot overwrite a folder that the same plan
-reads.  The staging folder is kept until the overwrite has succeeded.  This
-assumes one writer per table.
+keyed upsert works partition by partition: the partitions that incoming rows
+touch are read, changed as DataFrames and written back with dynamic partition
+overwrite, which replaces exactly those partitions once all tasks are done.
+This assumes one writer per table.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.changes import require_keys, upsert
-from paddock.session import delete_own_folder, has_data_files, path_exists
+from paddock.session import delete_own_folder, file_names, has_data_files
 
-# Largest number of touched partitions that is listed explicitly for static
-# pruning; beyond it the touched partitions are selected with a semi join.
-MAX_LISTED_PARTITIONS = 10_000
+# Stands for NULL among partition values written as text.
+_NULL = "\u0000"
 
 
 class TableExistsError(RuntimeError):
@@ -39,14 +33,17 @@ def write_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str | Sequence[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, column: str | Sequence[str], mode: str = "overwrite",
+                      dynamic: bool = False) -> None:
     """Write a table partitioned by one or more columns (a folder per value).
 
-    Rows are first shuffled by the partition columns, so each partition is
-    written by one task as one file rather than one file per input task.
+    Rows of a partition are brought together, so it gets few files; adaptive
+    execution splits a large partition over several tasks.  With ``dynamic``
+    only the partitions present in ``df`` are replaced.
     """
-    cols = [column] if isinstance(column, str) else list(column)
-    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    cols = _columns(column)
+    writer = df.hint("rebalance", *[F.col(c) for c in cols]).write.mode(mode).partitionBy(*cols)
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
 def write_path(df: DataFrame, path: str, mode: str = "error") -> None:
@@ -56,22 +53,6 @@ def write_path(df: DataFrame, path: str, mode: str = "error") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str | Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; create the table if absent.
-
-    Uses dynamic partition overwrite as a writer option on a path, which
-    leaves every other partition and its files untouched.
-    """
-    cols = [column] if isinstance(column, str) else list(column)
-    (
-        df.repartition(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
-
-
 def _staging_folder(path: str) -> str:
     return f"{path.rstrip('/')}.__staging_{uuid.uuid4().hex[:10]}"
 
@@ -80,59 +61,23 @@ def _columns(partition_col: str | Sequence[str]) -> list[str]:
     return [partition_col] if isinstance(partition_col, str) else list(partition_col)
 
 
-def _partition_filter(df_touched: DataFrame, cols: list[str]):
-    """Distinct touched partition values (tuples), or None when there are too many to list."""
-    rows = df_touched.select(*cols).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_LISTED_PARTITIONS:
-        return None
-    return [tuple(r) for r in rows]
-
-
-def _equals(column: str, value):
-    return F.col(column).isNull() if value is None else F.col(column) == F.lit(value)
-
-
-def _value_filter(cols: list[str], values: list[tuple]):
-    """A predicate on partition columns selecting exactly the listed partitions (static pruning)."""
-    if len(cols) == 1:
-        flat = [v[0] for v in values]
-        present = [v for v in flat if v is not None]
-        cond = F.col(cols[0]).isin(present) if present else F.lit(False)
-        if len(present) < len(flat):
-            cond = cond | F.col(cols[0]).isNull()
-        return cond
-    cond = F.lit(False)
-    for tup in values:
-        one = F.lit(True)
-        for c, v in zip(cols, tup):
-            one = one & _equals(c, v)
-        cond = cond | one
-    return cond
-
-
-def _folder_value(value) -> str:
-    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-
-
-def _listed_partitions(spark: SparkSession, path: str, cols: list[str]) -> set[tuple[str, ...]]:
-    """Partition folder values under ``path`` as tuples of folder strings (a listing, no Spark job)."""
-    if not path_exists(spark, path):
-        return set()
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    base = fs.makeQualified(root).toString().rstrip("/")
-    found = set()
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        file_path = it.next().getPath()
-        if file_path.getName().startswith(("_", ".")):
-            continue
-        rel = file_path.getParent().toString()[len(base):].strip("/")
-        parts = rel.split("/") if rel else []
-        if len(parts) == len(cols) and all(p.startswith(f"{c}=") for p, c in zip(parts, cols)):
-            found.add(tuple(p.split("=", 1)[1] for p in parts))
-    return found
+def _as_text(values: Sequence) -> str:
+    return "/".join(_NULL if v is None else str(v) for v in values)
+
+
+def in_partitions(cols: Sequence[str], values: Sequence[tuple]):
+    """A predicate for rows of the listed partitions.
+
+    It reads partition columns alone, so Spark applies it to the list of
+    partitions and opens only the files of those that match.
+    """
+    name = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL)) for c in cols])
+    return name.isin([_as_text(v) for v in values])
+
+
+def _partition_folder(path: str, cols: Sequence[str], values: Sequence) -> str:
+    folder = ["__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values]
+    return path.rstrip("/") + "".join(f"/{c}={v}" for c, v in zip(cols, folder))
 
 
 def rewrite_partitions(
@@ -141,68 +86,42 @@ def rewrite_partitions(
     partition_col: str | Sequence[str],
     incoming: DataFrame,
     change,
-    drop_emptied: bool = True,
-    also_touch: DataFrame | None = None,
+    touched: Sequence[tuple] | None = None,
     schema: str | None = None,
 ) -> None:
     """Apply ``change(touched_target, incoming) -> new rows`` to the touched partitions.
 
-    Touched partitions are those holding ``incoming`` rows (by the partition
-    columns).  ``change`` returns the full new contents of those partitions,
-    which replace them; partitions that end up empty are dropped when
-    ``drop_emptied``.  ``also_touch`` adds partition values to rewrite (for
-    example where incoming keys are already stored).  Other partitions keep
-    their files.  ``schema`` (DDL, partition columns included) is the stored
-    table's schema; giving it saves inferring it on every read.
+    ``touched`` lists partition values, by default those of ``incoming``.
+    ``change`` returns the full new contents of those partitions, which
+    replace them; a partition left without rows is dropped.  Other partitions
+    keep their files.  ``schema`` (DDL, partition columns included) is the
+    stored table's schema; giving it saves inferring it on every read.
     """
     cols = _columns(partition_col)
     if not has_data_files(spark, path):
-        write_partitioned(change(None, incoming), path, cols, mode="overwrite")
+        write_partitioned(change(None, incoming), path, cols)
         return
-
-    def read(p):
-        return spark.read.schema(schema).parquet(p) if schema else spark.read.parquet(p)
-
-    current = read(path)
-    touched_values = incoming.select(*cols)
-    if also_touch is not None:
-        touched_values = touched_values.unionByName(also_touch.select(*cols))
-    values = _partition_filter(touched_values, cols)
-    if values is None:
-        t = touched_values.distinct().select(*[F.col(c).alias(f"_t_{c}") for c in cols])
-        cond = F.lit(True)
-        for c in cols:
-            cond = cond & F.col(c).eqNullSafe(F.col(f"_t_{c}"))
-        touched = current.join(t, cond, "left_semi")
-    else:
-        if not values:
-            return
-        touched = current.filter(_value_filter(cols, values))
-    new_rows = change(touched.select(*current.columns), incoming)
-    staging = _staging_folder(path)
-    write_partitioned(new_rows.select(*current.columns), staging, cols, mode="overwrite")
-    if has_data_files(spark, staging):
-        # Staging is already laid out by partition; copy it over without a shuffle.
-        (
-            read(staging).select(*current.columns)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*cols).parquet(path)
-        )
-    if drop_emptied and values is not None:
-        kept = _listed_partitions(spark, staging, cols)
-        for v in values:
-            if tuple(_folder_value(x) for x in v) not in kept:
-                drop_partition(spark, path, cols, v)
-    delete_own_folder(spark, staging)
+    current = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
+    if touched is None:
+        touched = [tuple(r) for r in incoming.select(*cols).distinct().collect()]
+    if not touched:
+        return
+    folders = [_partition_folder(path, cols, v) for v in touched]
+    before = {f: set(file_names(spark, f)) for f in folders}
+    new_rows = change(current.filter(in_partitions(cols, touched)), incoming)
+    write_partitioned(new_rows.select(*current.columns), path, cols, dynamic=True)
+    # The write replaces all files of a partition, so one that still has an old file got no rows.
+    emptied = [f for f, names in before.items() if names & set(file_names(spark, f))]
+    if emptied:
+        nothing = spark.createDataFrame([], current.drop(*cols).schema)
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(lambda folder: _drop_partition(nothing, folder), emptied))
 
 
-def drop_partition(spark: SparkSession, path: str, column: str | Sequence[str], value) -> None:
-    """Remove one partition folder of a table (``ALTER TABLE ... DROP PARTITION``)."""
-    cols = _columns(column)
-    vals = value if isinstance(value, tuple) else (value,)
-    part = path.rstrip("/") + "".join(f"/{c}={_folder_value(v)}" for c, v in zip(cols, vals))
-    if path_exists(spark, part):
-        delete_own_folder(spark, part)
+def _drop_partition(nothing: DataFrame, folder: str) -> None:
+    """Overwrite a partition with no rows, then remove the folder that this write has made."""
+    nothing.write.mode("overwrite").parquet(folder)
+    delete_own_folder(nothing.sparkSession, folder)
 
 
 def upsert_table(
@@ -226,18 +145,19 @@ def upsert_table(
     """
     if validate:
         require_keys(source, keys, name=path)
-    also = None
+    touched = None
     cols = _columns(partition_col)
     if key_may_move and has_data_files(spark, path):
         stored = spark.read.parquet(path).select(*keys, *cols)
-        also = stored.join(source.select(*keys), list(keys), "left_semi").select(*cols)
+        holding = stored.join(source.select(*keys), list(keys), "left_semi").select(*cols)
+        touched = [tuple(r) for r in source.select(*cols).union(holding).distinct().collect()]
     rewrite_partitions(
         spark,
         path,
         partition_col,
         source,
         lambda target, incoming: incoming if target is None else upsert(target, incoming, keys),
-        also_touch=also,
+        touched=touched,
         schema=schema,
     )
 
@@ -250,7 +170,7 @@ def reload_partitions(spark: SparkSession, source: DataFrame, path: str, partiti
 def delete_in_place(spark: SparkSession, path: str, predicate, partition_col: str) -> None:
     """DELETE on a stored table: rewrite the partitions holding matching rows, drop emptied ones."""
     current = spark.read.parquet(path)
-    hit = current.filter(F.coalesce(predicate, F.lit(False))).select(partition_col).distinct()
+    hit = current.filter(F.coalesce(predicate, F.lit(False))).select(*_columns(partition_col)).distinct()
     rewrite_partitions(
         spark,
         path,
@@ -265,14 +185,13 @@ def update_in_place(spark: SparkSession, path: str, predicate, assignments, part
     from paddock.operators.changes import update_where
 
     current = spark.read.parquet(path)
-    hit = current.filter(F.coalesce(predicate, F.lit(False))).select(partition_col).distinct()
+    hit = current.filter(F.coalesce(predicate, F.lit(False))).select(*_columns(partition_col)).distinct()
     rewrite_partitions(
         spark,
         path,
         partition_col,
         hit,
         lambda target, _: update_where(target, predicate, assignments),
-        drop_emptied=False,
     )
 
 

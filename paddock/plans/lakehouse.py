@@ -144,20 +144,35 @@ class Lakehouse:
             return df.withColumn("race_bucket", race_bucket(self.bucket_width))
         return df
 
+    def _database_folder(self, db: str) -> str:
+        """A database's own folder, apart from the tables, so that dropping it can't reach their files."""
+        return f"{self.root.rstrip('/')}/_catalog/{db}"
+
+    def _owns(self, spark: SparkSession, db: str) -> bool:
+        return spark.catalog.getDatabase(db).locationUri.rstrip("/").endswith(self._database_folder(db).split(":", 1)[-1])
+
     def register(self, spark: SparkSession) -> None:
-        """Create both databases and declare every stored table in the catalog."""
-        for db, layer, tables in (
-            (self.processed_db, "processed", PROCESSED_TABLES),
-            (self.presentation_db, "presentation", PRESENTATION_TABLES),
-        ):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root.rstrip('/')}/{layer}'")
+        """Declare every stored table in the catalog, or bring its entry up to date.
+
+        Call it after each load: SQL then sees new partitions and changed files.
+        """
+        for db, tables in ((self.processed_db, PROCESSED_TABLES), (self.presentation_db, PRESENTATION_TABLES)):
+            if not spark.catalog.databaseExists(db):
+                spark.sql(f"CREATE DATABASE {db} LOCATION '{self._database_folder(db)}'")
+            elif not self._owns(spark, db):
+                raise ValueError(f"database {db} belongs to other tables; give this lakehouse other database names")
             for t in tables:
-                if self.exists(spark, t):
-                    spark.catalog.createTable(f"{db}.{t}", path=self.path(t), source="parquet")
-                    if t in PARTITION_COLUMN:
-                        spark.catalog.recoverPartitions(f"{db}.{t}")
+                if not self.exists(spark, t):
+                    continue
+                name = f"{db}.{t}"
+                if not spark.catalog.tableExists(name):
+                    spark.catalog.createTable(name, path=self.path(t), source="parquet")
+                if t in PARTITION_COLUMN:
+                    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+                spark.catalog.refreshTable(name)
 
     def drop_databases(self, spark: SparkSession) -> None:
-        """Drop both databases from the catalog (their tables are external, files stay)."""
+        """Drop this lakehouse's databases from the catalog; the tables' files stay."""
         for db in (self.processed_db, self.presentation_db):
-            spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
+            if spark.catalog.databaseExists(db) and self._owns(spark, db):
+                spark.sql(f"DROP DATABASE {db} CASCADE")

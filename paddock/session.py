@@ -8,7 +8,6 @@ it created itself.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,19 +37,18 @@ def build_session(master: str | None = None, app_name: str = "paddock", conf: di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or set with ``setCheckpointDir``.
 
-    Where the session names none (a local test run), a fresh temporary folder
-    is created and registered, as a test harness would do.
+    All executors must reach it, so there is no default: a folder on one
+    machine would lose what the other machines write.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="paddock-checkpoints-")
-    sc.setCheckpointDir(root)
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
@@ -92,6 +90,21 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in a folder; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging data once it is no longer needed)."""
     jvm = spark.sparkContext._jvm
@@ -108,5 +121,7 @@ __all__ = [
     "path_exists",
     "has_data_files",
     "delete_own_folder",
+    "file_names",
+    "make_marker",
     "local_path",
 ]

@@ -99,3 +99,14 @@ def test_two_level_partitions_rewrite_only_touched_pairs(spark, workdir):
     assert after["bucket=1"] != before["bucket=1"]
     assert rows(spark.read.parquet(path).filter("k = 12").select("v")) == [(-1,)]
     assert spark.read.parquet(path).count() == 40
+
+
+def test_delete_reaches_every_one_of_many_partitions(spark, workdir):
+    path = os.path.join(workdir, "many")
+    pairs = spark.range(2100).selectExpr("CAST(id % 60 AS INT) season", "CAST(id DIV 60 AS INT) bucket")
+    table = pairs.selectExpr("explode(array(0.0D, 5.0D)) points", "season", "bucket")
+    table.union(spark.sql("SELECT 0.0D, 99, 99")).write.partitionBy("season", "bucket").parquet(path)
+    delete_in_place(spark, path, F.col("points") == 0, ["season", "bucket"])
+    left = spark.read.parquet(path)
+    assert left.count() == 2100 and left.filter("points = 0").count() == 0
+    assert not os.path.exists(os.path.join(path, "season=99", "bucket=99"))
