@@ -662,3 +662,49 @@ def qualifying_gap_to_pole(spark: SparkSession, folder: str) -> DataFrame:
     from paddock.plans.insights import qualifying_gap_to_pole as gaps
 
     return gaps(_state(spark, folder, "qualifying", ["driver_id", "q1", "q2", "q3"]))
+
+
+# Careers and races in detail -----------------------------------------------------
+
+def championship_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """How each season's title race unfolded, round by round."""
+    from paddock.plans.careers import championship_progression as progression
+
+    return progression(derived.race_results_state(_tables(spark, folder)), _last_dimension(spark, folder, "races"))
+
+
+def driver_career_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One career record per driver."""
+    from paddock.plans.careers import driver_career_summary as summary
+
+    return summary(_last_dimension(spark, folder, "drivers"), _state(spark, folder, "results"),
+                   _last_dimension(spark, folder, "races"), _state(spark, folder, "lap_times", ["position"]))
+
+
+def results_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Published results that a later delivery changed, before and after."""
+    from paddock.plans.careers import results_corrections as corrections
+    from paddock.plans.state import cleaned_batches
+
+    return corrections(cleaned_batches(_tables(spark, folder), "results"))
+
+
+def lap_gaps_to_leader(spark: SparkSession, folder: str) -> DataFrame:
+    """Elapsed time and gap to the fastest driver after every lap."""
+    from paddock.plans.careers import lap_gaps_to_leader as gaps
+
+    return gaps(_state(spark, folder, "lap_times", ["milliseconds"]))
+
+
+def stint_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and pace of every stint between pit stops."""
+    from paddock.plans.careers import stint_pace as stints
+
+    return stints(_state(spark, folder, "lap_times", ["milliseconds"]), _state(spark, folder, "pit_stops", ["lap"]))
+
+
+def pit_stop_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered pit stop durations as milliseconds, compared with the milliseconds column."""
+    from paddock.plans.careers import pit_stop_durations as durations
+
+    return durations(_state(spark, folder, "pit_stops", ["duration", "milliseconds"]))

@@ -1,18 +1,24 @@
 """Load checks and deduplication.
 
-Deduplication keeps one row per key with an aggregate of a struct instead of
-a window: the aggregate combines rows map-side before the shuffle, so a key
-that holds a large share of the rows never lands whole in one task.
+Deduplication sorts the rows of each key once and keeps the first.  Keys are
+nearly unique here, so there is nothing to gain from combining rows before the
+shuffle, and no key gathers many rows in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per key: the one that no other precedes."""
+    within = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_later", F.lag(F.lit(True)).over(within)).filter(F.col("_later").isNull()).select(*df.columns)
+
+
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the smallest ``order`` values.
 
@@ -21,25 +27,13 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     own group, as in ``GROUP BY``.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    return (
-        df.groupBy(*keys)
-        .agg(F.min(packed).alias("_first"))
-        .select(*[F.col(k) for k in keys], *[F.col(f"_first.{c}").alias(c) for c in list(order) + rest])
-        .select(*df.columns)
-    )
+    return _first_by_key(df, keys, [F.asc(c) for c in [*order, *rest]])
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], version: str = "file_date") -> DataFrame:
     """One row per key: the row with the largest ``version`` (the last delivery wins)."""
     rest = [c for c in df.columns if c not in keys and c != version]
-    packed = F.struct(F.col(version), *[F.col(c) for c in rest])
-    return (
-        df.groupBy(*keys)
-        .agg(F.max(packed).alias("_last"))
-        .select(*[F.col(k) for k in keys], *[F.col(f"_last.{c}").alias(c) for c in [version] + rest])
-        .select(*df.columns)
-    )
+    return _first_by_key(df, keys, [F.desc(c) for c in [version, *rest]])
 
 
 def count_by_key(df: DataFrame, key: str | Sequence[str], name: str = "row_count") -> DataFrame:
@@ -58,19 +52,9 @@ def partition_profile(df: DataFrame, partition_cols: Sequence[str], name: str =
     return count_by_key(df, partition_cols, name)
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a column, kept as a distributed DataFrame."""
-    return df.select(column).distinct()
-
-
 def reject_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows where any of the columns is NULL."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()
     return df.filter(cond)
-
-
-def agg_having_count(df: DataFrame, key: str, more_than: int, name: str = "count") -> DataFrame:
-    """Key values held by more than ``more_than`` rows."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name)).filter(F.col(name) > more_than)

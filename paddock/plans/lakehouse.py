@@ -22,8 +22,10 @@ from paddock.plans.presentation import CALCULATED_COLUMNS, RACE_RESULTS_COLUMNS
 from paddock.plans.shaping import PROCESSED_COLUMNS
 from paddock.session import has_data_files
 
-# Width of a race_id range bucket: races per partition of a processed fact.
-RACE_BUCKET_WIDTH = 100
+# Races per partition.  A race has about a thousand laps and a few dozen rows of
+# other facts, so full partitions hold a few hundred megabytes.
+RACE_BUCKET_WIDTH = 50_000
+RACE_BUCKET_WIDTHS = {"lap_times": 5_000}
 
 PROCESSED_TABLES = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times",
                     "qualifying")
@@ -89,7 +91,7 @@ def partition_columns(table: str) -> list[str]:
     return [part] if isinstance(part, str) else list(part)
 
 
-def race_bucket(width: int = RACE_BUCKET_WIDTH):
+def race_bucket(width: int):
     return F.floor(F.col("race_id") / F.lit(width)).cast("bigint")
 
 
@@ -100,7 +102,7 @@ class Lakehouse:
     root: str
     processed_db: str = "f1_processed"
     presentation_db: str = "f1_presentation"
-    bucket_width: int = RACE_BUCKET_WIDTH
+    bucket_width: int | None = None
 
     def path(self, table: str) -> str:
         layer = "processed" if table in PROCESSED_TABLES else "presentation"
@@ -141,7 +143,8 @@ class Lakehouse:
     def with_partition(self, table: str, df: DataFrame) -> DataFrame:
         """Add the helper partition column a stored table needs (``race_bucket``)."""
         if "race_bucket" in partition_columns(table):
-            return df.withColumn("race_bucket", race_bucket(self.bucket_width))
+            return df.withColumn(
+                "race_bucket", race_bucket(self.bucket_width or RACE_BUCKET_WIDTHS.get(table, RACE_BUCKET_WIDTH)))
         return df
 
     def _database_folder(self, db: str) -> str:

@@ -74,10 +74,15 @@ def race_results_from_runs(run_rows: DataFrame) -> DataFrame:
     return latest_by_key(run_rows, list(RACE_RESULTS_KEYS)).select(*RACE_RESULTS_COLUMNS)
 
 
+def _total_points() -> Column:
+    """Exact sum of points: the same in whatever order rows are added, so that equal totals rank equally."""
+    return F.sum(F.col("points").cast("decimal(12,4)")).cast("double")
+
+
 def driver_standings(race_results: DataFrame) -> DataFrame:
     """Season standings per driver: points, wins, and rank by points then wins."""
     totals = race_results.groupBy("race_year", "driver_name", "driver_nationality").agg(
-        F.sum("points").cast("double").alias("total_points"),
+        _total_points().alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
     return rank_by(totals, [desc("total_points"), desc("wins")], "rank", group=["race_year"]).select(
@@ -88,7 +93,7 @@ def driver_standings(race_results: DataFrame) -> DataFrame:
 def constructor_standings(race_results: DataFrame) -> DataFrame:
     """Season standings per team; a driver's points go to the team on each row."""
     totals = race_results.groupBy("race_year", "team").agg(
-        F.sum("points").cast("double").alias("total_points"),
+        _total_points().alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
     return rank_by(totals, [desc("total_points"), desc("wins")], "rank", group=["race_year"]).select(
@@ -96,15 +101,6 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     )
 
 
-def affected_seasons(race_results: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """All race_results rows of every season the batch touches (a semi join, no collect).
-
-    The join is NULL-safe: rows whose season is unknown form one season too.
-    """
-    seasons = batch_rows.select(F.col("race_year").alias("_season")).distinct()
-    return race_results.join(seasons, F.col("race_year").eqNullSafe(F.col("_season")), "left_semi")
-
-
 def calculated_run_rows(results: DataFrame, drivers: DataFrame, constructors: DataFrame,
                         races: DataFrame) -> DataFrame:
     """Each delivery's results joined to that delivery's drivers, teams and races.

@@ -13,41 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.sources.feeds import FeedSpec
 
 
-def scan_csv_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Typed CSV that starts with a header line; columns bind by position."""
-    return spark.read.schema(schema).option("header", True).csv(path)
-
-
-def scan_csv_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All headerless CSV files of a folder as one typed table."""
-    return spark.read.schema(schema).option("header", False).csv(path)
-
-
 def scan_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     """CSV with no schema and no header: every field is text, named _c0, _c1, ..."""
     return spark.read.csv(path)
 
 
-def scan_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One JSON object per line, flat or nested, read with a declared schema."""
-    return spark.read.schema(schema).json(path)
-
-
-def scan_json_multiline(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """JSON documents spread over many lines (a file, or a folder of such files)."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
-
-
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines with the schema inferred from the data (integers come out as BIGINT)."""
     return spark.read.json(path)
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder."""
-    return spark.read.parquet(path)
-
-
 def scan_feed(spark: SparkSession, spec: FeedSpec, path: str) -> DataFrame:
     """Read a delivered feed file (or folder) with its declared schema and options."""
     reader = spark.read.schema(spec.schema)
