@@ -11,7 +11,7 @@ import xxhash
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 SPREAD_MORE = np.uint64(0xD6E8FEB86659FD93)
 #: Words remembered per Python worker; the memory is emptied when full.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 def mix_bits(values: np.ndarray, salt: int | np.ndarray = 0) -> np.ndarray:
