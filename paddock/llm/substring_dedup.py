@@ -9,6 +9,8 @@ corpus would shuffle one row per word, so the search has two steps:
    at least one anchor at the same place inside them.
 2. *Extension.*  Around anchors that several documents share, all full windows are
    hashed and compared; everything else cannot repeat.
+
+Exact copies of a text are settled before: all their windows begin in the first copy.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ WINDOW = 50
 #: A difference cover: every residue modulo 31 is the difference of two of these.
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 ANCHOR = WINDOW - PERIOD + 1
+#: Stands for a missing document id, and for the starts of all windows of a text.
+NO_ID, EVERYWHERE = -(1 << 63), -1
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -50,7 +54,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(words) < WINDOW:
                 continue
             at = anchor_starts(len(words))
-            anchors.append(window_hashes(words, ANCHOR)[at])
+            # 48 bits do for finding candidates and keep the shuffle small.
+            anchors.append(window_hashes(words, ANCHOR)[at] >> np.uint64(16))
             docs.append(np.full(len(at), doc_id, dtype=np.int64))
             places.append(at)
         if anchors:
@@ -65,7 +70,10 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (high, low, doc_id, version, start) of all full windows that hold a shared anchor."""
+    """Rows (high, low, doc_id, version, start) of all full windows that hold a shared anchor.
+
+    The 80 bits of ``high`` and ``low`` tell apart the windows of a corpus of trillions of words.
+    """
     hashes = WordHashes()
     for batch in batches:
         columns: list[list[np.ndarray]] = [[], [], [], [], []]
@@ -85,8 +93,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             high = window_hashes(words, WINDOW)[starts]
             low = window_hashes(mix_bits(words, 1), WINDOW)[starts]
             for column, values in zip(columns, (
-                high.view(np.int64), low.view(np.int64).astype(np.int32), np.full(len(starts), doc_id, dtype=np.int64),
-                np.full(len(starts), version, dtype=np.int32), starts.astype(np.int32),
+                high.view(np.int64), low.view(np.int64).astype(np.int16), np.full(len(starts), doc_id, dtype=np.int64),
+                np.full(len(starts), version, dtype=np.int16), starts.astype(np.int32),
             )):
                 column.append(values)
         if columns[0]:
@@ -95,22 +103,35 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Rows ``doc_id, version, starts``: the windows of a document that also stand in one with a smaller id.
+def _version(text: Column) -> Column:
+    """A short hash of the text, enough to tell rows apart that share an id."""
+    return (F.pmod(F.hash(text), F.lit(1 << 16)) - (1 << 15)).cast("short")
 
-    ``version`` is a hash of the text; it tells rows apart that share an id.
+
+def repeated_windows(texts: DataFrame) -> DataFrame:
+    """Rows ``doc_id, repeats``: the windows of a document that also stand in one with a smaller id.
+
+    ``texts`` has ``doc_id`` and ``text``, without nulls in the id.  Each repeat names
+    the ``start`` of a window, or ``EVERYWHERE``, and the ``version``, a hash of the
+    text, which tells rows apart that share an id.
     """
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    anchors = texts.mapInArrow(_anchors, "anchor long, doc_id long, at int")
+    version = _version(F.col("text")).alias("version")
+    named = texts.select("doc_id", version, F.xxhash64("text").alias("digest"), F.hash("text").alias("more")).where(F.col("doc_id") != NO_ID)
+    firsts = named.groupBy("digest", "more").agg(F.min("doc_id").alias("first"))
+    copies = named.join(firsts, ["digest", "more"]).where(F.col("doc_id") > F.col("first"))
+
+    originals = texts.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    anchors = originals.mapInArrow(_anchors, "anchor long, doc_id long, at int")
     several = F.min("doc_id") < F.max("doc_id")
     shared = anchors.groupBy("anchor").agg(several.alias("several")).where("several").select("anchor")
     near = anchors.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
 
-    windows = texts.join(near, "doc_id").select("doc_id", F.hash("text").alias("version"), "text", "anchors")
-    windows = windows.mapInArrow(_windows, "high long, low int, doc_id long, version int, start int")
+    windows = texts.join(near, "doc_id").select("doc_id", version, "text", "anchors")
+    windows = windows.mapInArrow(_windows, "high long, low short, doc_id long, version short, start int")
     first = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     later = windows.join(first.where("first < last"), ["high", "low"]).where(F.col("doc_id") > F.col("first"))
-    return later.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
+    found = later.select("doc_id", "version", "start").union(copies.select("doc_id", "version", F.lit(EVERYWHERE)))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start")).alias("repeats"))
 
 
 def covered(n_words: int, starts) -> np.ndarray:
@@ -131,8 +152,8 @@ def _kept(text: Column, starts: Column) -> Column:
         for text, starts in zip(texts, found):
             words = words_of(text)
             n = len(words)
-            if starts is not None:
-                gone = covered(n, starts)
+            if starts is not None and len(starts) and n >= WINDOW:
+                gone = covered(n, np.arange(n - WINDOW + 1) if min(starts) == EVERYWHERE else starts)
                 words = [w for w, g in zip(words, gone.tolist()) if not g]
             rows.append((n, n - len(words), b" ".join(words).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
@@ -148,6 +169,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     Rows without an id keep all words and cost others none.  Rows that share an id
     are judged each by its own text and don't count against each other.
     """
-    texts = docs.select("doc_id", "text", F.hash("text").alias("version"))
-    rows = texts.join(repeated_windows(docs), ["doc_id", "version"], "left")
-    return rows.select("doc_id", _kept(F.col("text"), F.col("starts")).alias("found")).select("doc_id", "found.*")
+    # All joins are on this one id, so the texts are shuffled once for all of them.
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+    rows = texts.join(repeated_windows(texts), "doc_id", "left")
+    own = F.filter("repeats", lambda r: r["version"] == _version(F.col("text")))
+    return rows.select(
+        F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"),
+        _kept(F.col("text"), F.transform(own, lambda r: r["start"])).alias("found"),
+    ).select("doc_id", "found.*")
