@@ -8,10 +8,12 @@ signature keeps the earliest dart that hits the text.  A text throws about as ma
 darts as its signature needs, however long it is, and two texts agree in a
 coordinate as often as they are similar.
 
-Texts that agree in a band of coordinates share a bucket.  Not all pairs of a bucket
-are compared: each round holds one text per group against the bucket's most
-connected text, with an exact count of common shingles, and joins the groups that
-match, until no bucket gives a new match.
+Texts that agree in a band of coordinates share a bucket.  Large families of near
+copies are joined first, without comparing all their pairs: each round holds one text
+per group against the bucket's most connected text, with an exact count of common
+shingles, and joins the groups that match, until no bucket gives a new match.  Then
+all texts of a bucket that are still in different groups are compared by their
+signatures, and those that may be near copies are counted exactly.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,10 @@ from paddock.llm.storage import settled
 SHINGLE, SIMILARITY = 5, 0.8
 #: At a similarity of 0.8 two texts miss each other in all bands in about 3 of a million cases.
 BANDS, BAND_ROWS = 32, 5
+#: Coordinates in which near copies agree; at a similarity of 0.8 fewer agree in about 3 of a million cases.
+AGREEING = 104
+#: Texts of a bucket that are compared with each other, or with so many others, at a time.
+PART = 2000
 #: Chance of at most 0, 1, 2, ... darts in a cell that gets one on average.
 AT_MOST = np.cumsum(np.exp(-1.0) / np.cumprod(np.concatenate(([1.0], np.arange(1, 16)))))
 LATE = np.uint64(2**64 - 1)
@@ -103,13 +110,13 @@ def _digest(words: np.ndarray) -> bytes:
 
 
 def _signed(text: Column, repeats: bool) -> Column:
-    """A struct per text: a ``digest`` of its words and the hashes of its signature's ``bands``."""
+    """A struct per text: a ``digest`` of its words, the hashes of its signature's ``bands``, and a byte of each coordinate."""
 
-    @F.pandas_udf("digest binary, bands array<long>")
+    @F.pandas_udf("digest binary, bands array<long>, signature binary")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for texts in batches:
-            digests, bands = [], []
+            digests, bands, signatures = [], [], []
             for part in slices(list(texts), lambda t: len(t or "") // 6 + 1, AT_ONCE):
                 words = [hashes.of(text_words(t)) for t in part]
                 found = [shingles(w, repeats) if len(w) else (w, w.astype(np.float64)) for w in words]
@@ -122,9 +129,10 @@ def _signed(text: Column, repeats: bool) -> Column:
                 for n in range(BAND_ROWS):
                     band = mix_bits(band, 11) + signature[:, :, n]
                 band = mix_bits(band, 13).view(np.int64)
+                signatures += [row.tobytes() for row in signature.reshape(len(part), -1).astype(np.uint8)]
                 digests += [_digest(w) for w in words]
                 bands += [b if len(w) else None for b, w in zip(band, words)]
-            yield pd.DataFrame({"digest": digests, "bands": bands})
+            yield pd.DataFrame({"digest": digests, "bands": bands, "signature": signatures})
 
     return sign(text)
 
@@ -178,7 +186,9 @@ def near_duplicate_groups(docs: DataFrame, repeats: bool = False) -> DataFrame:
     texts = settled(texts.where(F.length("text") > 0).groupBy("doc_id").agg(F.min("text").alias("text")))
     entries = settled(entries.select("bucket", "text_id").join(meets, "text_id"))
     groups = meets.select("text_id", F.col("text_id").alias("group_id"))
-    groups = _grow(entries, texts, groups, repeats)
+    groups, tested = _grow(entries, texts, groups, repeats)
+    signatures = firsts.groupBy("text_id").agg(F.min("signature").alias("signature"))
+    groups = _join_rest(entries, signatures, texts, groups, tested, repeats)
 
     ids = members.join(groups, "text_id", "left").select(
         "doc_id", "text_id", F.coalesce("group_id", "text_id").alias("group_id")
@@ -188,8 +198,26 @@ def near_duplicate_groups(docs: DataFrame, repeats: bool = False) -> DataFrame:
     return rows.select("doc_id", F.coalesce("text_id", "doc_id").alias("text_id"), F.coalesce("group_id", "doc_id").alias("group_id"))
 
 
-def _grow(entries: DataFrame, texts: DataFrame, groups: DataFrame, repeats: bool) -> DataFrame:
-    """Join groups (``text_id, group_id``) whose texts match, until no bucket gives a new match."""
+def _compared(pairs: DataFrame, texts: DataFrame, repeats: bool) -> DataFrame:
+    """The pairs ``left, right`` of text ids, and whether their texts are ``alike``."""
+    left = texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
+    right = texts.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
+    pairs = pairs.join(left, "left").join(right, "right")
+    return settled(pairs.select("left", "right", _alike(F.col("left_text"), F.col("right_text"), repeats).alias("alike")))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after those of linked texts have become one."""
+    of = lambda side: groups.select(F.col("text_id").alias(side), F.col("group_id").alias(f"{side}_group"))
+    joined = connected_groups(
+        links.join(of("left"), "left").join(of("right"), "right").select("left_group", "right_group")
+    )
+    groups = groups.join(joined, groups["group_id"] == joined["node"], "left")
+    return settled(groups.select("text_id", F.coalesce("root", "group_id").alias("group_id")))
+
+
+def _grow(entries: DataFrame, texts: DataFrame, groups: DataFrame, repeats: bool) -> tuple[DataFrame, DataFrame]:
+    """Join groups (``text_id, group_id``) that match a bucket's leader, until none does; also the pairs compared."""
     tested = None
     while True:
         standing = entries.join(groups, "text_id").groupBy("bucket", "group_id").agg(
@@ -207,21 +235,73 @@ def _grow(entries: DataFrame, texts: DataFrame, groups: DataFrame, repeats: bool
         )
         if tested is not None:
             pairs = pairs.join(tested, ["left", "right"], "left_anti")
-        left = texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
-        right = texts.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
-        pairs = pairs.join(left, "left").join(right, "right")
-        pairs = settled(pairs.select("left", "right", _alike(F.col("left_text"), F.col("right_text"), repeats).alias("alike")))
-        links = pairs.where("alike").select("left", "right")
-        if links.isEmpty():
-            return groups
-        of = lambda side: groups.select(F.col("text_id").alias(side), F.col("group_id").alias(f"{side}_group"))
-        joined = connected_groups(
-            links.join(of("left"), "left").join(of("right"), "right").select("left_group", "right_group")
-        )
-        groups = groups.join(joined, groups["group_id"] == joined["node"], "left")
-        groups = settled(groups.select("text_id", F.coalesce("root", "group_id").alias("group_id")))
+        pairs = _compared(pairs, texts, repeats)
         untested = pairs.select("left", "right")
         tested = untested if tested is None else settled(tested.union(untested))
+        links = pairs.where("alike").select("left", "right")
+        if links.isEmpty():
+            return groups, tested
+        groups = _joined(groups, links)
+
+
+def _join_rest(
+    entries: DataFrame, signatures: DataFrame, texts: DataFrame, groups: DataFrame, tested: DataFrame, repeats: bool
+) -> DataFrame:
+    """Join groups of which any two texts that share a bucket match; ``tested`` pairs are known not to."""
+    rows = entries.select("bucket", "text_id").join(groups, "text_id")
+    mixed = rows.groupBy("bucket").agg(
+        F.min("group_id").alias("least"), F.max("group_id").alias("most"), F.ceil(F.count("*") / PART).alias("parts")
+    )
+    rows = rows.join(mixed.where("least < most").select("bucket", "parts"), "bucket").join(signatures, "text_id")
+    # A crowded bucket is split, and every part of it meets every other part and itself.
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("text_id"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    )
+    rows = rows.select(
+        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
+        F.when(F.col("own") == F.col("other"), F.xxhash64("text_id")).otherwise(F.col("own")).alias("side"),
+        F.xxhash64("group_id").alias("group"), "text_id", "signature",
+    )
+    kind = rows.schema["text_id"].dataType.simpleString()
+    pairs = rows.repartition("part").sortWithinPartitions("part").mapInArrow(_close_pairs, f"a {kind}, b {kind}")
+    pairs = pairs.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right")).distinct()
+    pairs = _compared(pairs.join(tested, ["left", "right"], "left_anti"), texts, repeats)
+    links = pairs.where("alike").select("left", "right")
+    return groups if links.isEmpty() else _joined(groups, links)
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts of a part, but not of a side or group, that agree in enough coordinates; rows are sorted by part."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        part = rows["part"].to_numpy()
+        # The last part may go on in the next batch.
+        whole = int(np.searchsorted(part, part[-1])) if len(part) else 0
+        held = rows.slice(whole)
+        yield from _close_rows(rows.slice(0, whole))
+    if held is not None:
+        yield from _close_rows(held)
+
+
+def _close_rows(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Compare every row with the next of its part, then with the one after that, and so on."""
+    part, side, group = (rows[name].to_numpy() for name in ("part", "side", "group"))
+    signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), dtype=np.uint8).reshape(len(part), BANDS * BAND_ROWS)
+    at, step = np.arange(len(part)), 1
+    while len(at):
+        at = at[at + step < len(part)]
+        at = at[part[at] == part[at + step]]
+        apart = at[(side[at] != side[at + step]) & (group[at] != group[at + step])]
+        equal = signatures[apart] == signatures[apart + step]
+        # Eight coordinates are added at a time, each in a byte of its own.
+        agreeing = equal.view(np.uint64).sum(axis=1).view(np.uint8).reshape(-1, 8).sum(axis=1)
+        close = apart[agreeing >= AGREEING]
+        if len(close):
+            ids = rows["text_id"]
+            yield from pa.table({"a": ids.take(close), "b": ids.take(close + step)}).combine_chunks().to_batches()
+        step += 1
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:

@@ -75,6 +75,17 @@ def test_groups_match_brute_force(spark):
     assert by_id(N.near_duplicate_groups(docs), "doc_id", "group_id") == sorted(enumerate(group), key=str)
 
 
+def test_pairs_within_a_family_of_similar_texts_are_found(spark, monkeypatch):
+    core = prose(1, 80)
+    texts = [" ".join([core, prose(100 + n // 2, 10), prose(1000 + n, 10)]) for n in range(400)]
+    assert jaccard(texts[0], texts[1]) >= N.SIMILARITY > 0.7 > jaccard(texts[0], texts[2])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    want = [(n, n - n % 2) for n in range(400)]
+    for part in (N.PART, 90):
+        monkeypatch.setattr(N, "PART", part)
+        assert by_id(N.near_duplicate_groups(docs), "doc_id", "group_id") == sorted(want, key=str)
+
+
 def test_signatures_agree_as_often_as_weighted_sets_are_alike():
     left = {1: 3.0, 2: 1.0, 3: 0.5, 4: 2.0}
     right = {1: 1.0, 2: 1.0, 3: 1.5, 5: 2.0}
