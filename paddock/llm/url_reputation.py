@@ -59,7 +59,10 @@ def _shrunk(bad: str, judged: str, prior: Column) -> Column:
 
 
 def host_reputation(judged: DataFrame) -> DataFrame:
-    """Per host the mean and the lower bound of its bad share, from rows ``host, bad`` (0, 1 or null)."""
+    """Per host the mean and the lower bound of its bad share, from rows ``host, bad`` (0, 1 or null).
+
+    A host that has only nulls is not judged yet and gets what its domain lets one expect.
+    """
     suffix, domain = host_levels(F.col("host"))
     hosts = judged.groupBy("host").agg(F.sum("bad").alias("host_bad"), F.count("bad").alias("host_judged"))
     hosts = hosts.fillna(0, ["host_bad"]).withColumn("suffix", suffix).withColumn("domain", domain)
@@ -84,13 +87,15 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     """Per page: ``page_id, host, path, rule, verdict, bad_share, bad_share_bound``.
 
     ``outcomes`` has the judged pages: ``url`` and ``bad``, 0 or 1.  Where no rule fits,
-    the host's reputation decides; pages without a host are allowed.  Null urls have
-    an empty host and path.  Repeated rows stay; other columns are left out.
+    the host's reputation decides, which without judged pages is what its domain lets
+    one expect; pages without a host are allowed.  Null urls have an empty host and
+    path.  Repeated rows stay; other columns are left out.
     """
     host, path = split_url(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
-    judged = outcomes.select(split_url(F.col("url"))[0].alias("host"), "bad").where("host != ''")
-    pages = pages.join(host_reputation(judged), "host", "left")
+    judged = outcomes.select(split_url(F.col("url"))[0].alias("host"), "bad")
+    hosts = judged.union(pages.select("host", F.lit(None).cast("int"))).where("host != ''")
+    pages = pages.join(host_reputation(hosts), "host", "left")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     earned = F.when(F.col("bound") > MAX_BAD, "block").otherwise("allow")
     return pages.select(

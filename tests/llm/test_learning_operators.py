@@ -95,7 +95,8 @@ def test_mix_of_odd_rows(odd_docs):
 
 
 def test_urls_rules_and_reputation(spark):
-    urls = ["https://WWW.good.org/a?x=1", "http://bad.net/es/1#t", "http://worse.com", "no url", None, "x://sub.bad.net/fr", "https://spam.org/p"]
+    urls = ["https://WWW.good.org/a?x=1", "http://bad.net/es/1#t", "http://worse.com", "no url", None, "x://sub.bad.net/fr", "https://spam.org/p",
+            "https://new.spam.org/p", "https://new.good.org/p"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id LONG, url STRING")
     judged = [("https://spam.org/1", 1)] * 60 + [("https://www.good.org/1", 0)] * 60
     outcomes = spark.createDataFrame(judged, "url STRING, bad INT")
@@ -104,6 +105,7 @@ def test_urls_rules_and_reputation(spark):
         (0, "www.good.org", "/a", None, "allow"), (1, "bad.net", "/es/1", "bad.net/es/1", "allow"),
         (2, "worse.com", "", None, "allow"), (3, "", "", None, "allow"), (4, "", "", None, "allow"),
         (5, "sub.bad.net", "/fr", None, "allow"), (6, "spam.org", "/p", None, "block"),
+        (7, "new.spam.org", "/p", None, "block"), (8, "new.good.org", "/p", None, "allow"),
     ]
     assert U.judge_urls(pages, outcomes.limit(0), []).where("verdict = 'allow'").count() == len(urls)
 
