@@ -307,11 +307,13 @@ def _close_rows(rows: pa.Table) -> Iterator[pa.RecordBatch]:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id; all columns unchanged.
 
-    Documents without words or without an id stay.  Of rows that share the id one stays.
+    Documents without words or without an id stay.  Different texts that share an id are
+    judged each by itself; of rows with the same id and text one stays.
     """
-    groups = near_duplicate_groups(docs)
-    others = groups.where(F.col("group_id") < F.col("doc_id")).select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
-    return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).unionByName(
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
+    others = groups.where(F.col("group_id") < F.col("doc_id")).select(F.col("doc_id").alias("other")).distinct()
+    kept = docs.join(others, key == others["other"], "left_anti")
+    return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id", "text"]).unionByName(
         docs.where(F.col("doc_id").isNull())
     ).select(*docs.columns)

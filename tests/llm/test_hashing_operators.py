@@ -102,4 +102,10 @@ def test_groups_of_odd_rows(odd_docs):
     assert N.near_duplicate_groups(odd_docs.limit(0)).count() == 0
     kept = N.keep_one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == [1, 3, 4, 5, 6, 7, 8, 10]
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == [1, 3, 4, 5, 6, 7, 8, 10, 10]
+
+
+def test_texts_that_share_an_id_are_judged_each_by_itself(spark):
+    rows = [(1, prose(1, 60)), (2, prose(1, 60)), (2, prose(2, 60)), (2, prose(2, 60)), (3, prose(2, 60)), (3, prose(3, 60))]
+    kept = N.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    assert by_id(kept, "doc_id", "text") == sorted([rows[0], rows[2], rows[5]], key=str)
