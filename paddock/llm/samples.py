@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(rows: DataFrame, label: str, text: str, per_label: int, chars: int) -> list[tuple]:
-    """About ``per_label`` rows (label, text) of each label, texts cut after ``chars`` characters.
+    """About ``per_label`` different texts of each label as (label, text), cut after ``chars`` characters.
 
-    Rows are chosen by a hash of their text, so reruns and any partitioning give
-    the same sample.  First the labels are counted; then each label's hash range is
-    cut so that the expected number of rows is the bound.  Rows without a label or
+    Texts are chosen by their hash, so reruns and any partitioning give the same
+    sample.  First each label's different texts are counted; then its hash range is
+    cut so that the expected number of texts is the bound.  Copies count once.  Rows without a label or
     text are left out.  At most the bound times the number of labels reaches the
     driver, sorted.
     """
     rows = rows.select(F.col(label).alias("label"), F.col(text).alias("text")).where(
         F.col("label").isNotNull() & (F.length("text") > 0)
     )
-    shares = {r["label"]: per_label / r["count"] for r in rows.groupBy("label").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    counts = rows.select("label", "hash").distinct().groupBy("label").count()
+    shares = {r["label"]: per_label / r["count"] for r in counts.collect()}
     if not shares:
         return []
     share = F.lit(0.0)
     for value, part in shares.items():
         share = F.when(F.col("label") == value, part).otherwise(share)
-    chosen = rows.where(unit_hash(F.col("text")) < share).select("label", F.substring("text", 1, chars).alias("text"))
+    chosen = rows.where(unit_hash(F.col("text")) < share)
+    chosen = chosen.select("label", "hash", F.substring("text", 1, chars).alias("text")).distinct()
     return sorted((r["label"], r["text"]) for r in chosen.collect())
 
 

@@ -11,6 +11,7 @@ from paddock.llm import mixing as M
 from paddock.llm import nearest_vectors as V
 from paddock.llm import toxicity as X
 from paddock.llm import url_reputation as U
+from paddock.llm.samples import labelled_sample
 from tests.llm.conftest import by_id, prose
 
 ALPHABETS = {"aa": "abcdefgh", "bb": "ghijklmn", "cc": "nopqrstu"}
@@ -28,6 +29,12 @@ def test_languages_are_told_apart(spark, odd_docs):
     assert L.identify_languages(odd_docs.limit(0), odd_docs.limit(0)).count() == 0
 
 
+def test_copies_enter_a_sample_once(spark):
+    rows = [("aa", prose(n, 20)) for n in range(40)] + [("aa", prose(0, 20))] * 200
+    docs = spark.createDataFrame(rows, "lang STRING, text STRING")
+    assert labelled_sample(docs, "lang", "text", 40, 1000) == sorted(rows[:40])
+
+
 #: Invented insults; the corpus below is made up for the test.
 INSULTS = ("zorgblat", "fumblewick", "snorkelpuff")
 
