@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (
+    alignment,
     decontamination,
     language_id,
     mixing,
     near_duplicates,
     nearest_vectors,
     personal_data,
+    quality,
     substring_dedup,
     token_counts,
     toxicity,
     url_reputation,
+    whitening,
 )
 from paddock.llm.shipping import ship_package
 
@@ -114,3 +117,22 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one."""
     return nearest_vectors.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document; the vocabularies lie in ``TOKENIZER_DIR``."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_tokens(_table(spark, folder, "documents"), *files)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every vector."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=16)
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is good, learned from the labels of four of five folds; the fifth is held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
+    found = quality.score_quality(docs, labels.where(~held_out), threshold=0.3)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -27,7 +27,7 @@ CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 REMEMBERED = 1_000_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a vocabulary file, as letter -> byte."""
     printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     others = [b for b in range(256) if b not in printable]
@@ -39,7 +39,7 @@ class PrefixCounter:
 
     def __init__(self, vocabulary: str):
         file = json.loads(vocabulary)
-        letters = _byte_letters()
+        letters = byte_letters()
         as_bytes = lambda token: bytes(letters[c] for c in token)
         self.ids = {as_bytes(t): i for t, i in file["model"]["vocab"].items()}
         self.merges: dict[tuple[int, int], int] = {}
