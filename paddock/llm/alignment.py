@@ -23,7 +23,6 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,9 @@ BLOCK, RUNS = 3_000_000, 64
 #: Pairs of a run that are unpacked at once while merging.
 FRAME = 1 << 16
 #: Chunks of text remembered per Python worker; the memory is emptied between blocks.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
+#: Chunks that are aligned at once.
+AT_ONCE = 2000
 #: A blank after another: there a text can't be cut before every blank.
 BLANKS = re.compile(r"(?:^|\s) ")
 
@@ -93,7 +94,9 @@ class Aligner:
         letters = byte_letters()
         with open(byte_level, encoding="utf-8") as file:
             words = json.load(file)["model"]["vocab"]
-        self.a_bytes = {i: bytes(letters[c] for c in word) for word, i in words.items() if all(c in letters for c in word)}
+        self.a_bytes = [b""] * (max(words.values()) + 1)
+        for word, token in words.items():
+            self.a_bytes[token] = bytes(letters[c] for c in word if c in letters)
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
@@ -103,42 +106,60 @@ class Aligner:
         self.blank = self.b.piece_to_id("▁")
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("this vocabulary has pieces that go on after a blank, so texts can't be aligned in chunks")
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
+        self.written = np.array([str(n) for n in range(max(len(self.a_bytes), len(names)))], dtype=object)
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.groups: list[str | None] = []
-        self.sizes = array("q")
-        self.links, self.ends = array("q"), array("q", [0])
+        self.sizes, self.links = array("q"), array("q")
 
     def learn(self, new: list[str]) -> None:
-        """Align chunks not seen before; those whose tokens don't spell them have no groups (None)."""
-        a_side = self.a.encode_batch([" " + chunk for chunk in new], add_special_tokens=False)
-        for chunk, a, b in zip(new, a_side, self.b.encode(new, num_threads=1)):
-            a, b = a.ids, b if chunk else [self.blank]
-            a_parts, b_parts = [self.a_bytes[t] for t in a], [self.b_bytes[t] for t in b]
-            self.numbers[chunk] = len(self.groups)
-            if not b"".join(a_parts) == b"".join(b_parts) == b" " + chunk.encode():
-                self.groups.append(None)
-                self.sizes.extend((0, 0, 0))
+        """Align chunks not seen before, many at a time; those that end with white space go alone."""
+        joining = [chunk for chunk in new if chunk and not chunk[-1].isspace()]
+        for at in range(0, len(joining), AT_ONCE):
+            self._learn(joining[at:at + AT_ONCE])
+        for chunk in new:
+            if not chunk or chunk[-1].isspace():
+                self._learn([chunk])
+
+    def _learn(self, new: list[str]) -> None:
+        """Align chunks that stand next to each other; those that the tokens don't spell get no groups (None)."""
+        text = " ".join(new)
+        a = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        b = self.b.encode(text) if text else [self.blank]
+        spelled = b"".join(map(self.a_bytes.__getitem__, a)), b"".join(map(self.b_bytes.__getitem__, b))
+        if not spelled[0] == spelled[1] == b" " + text.encode():
+            if len(new) > 1:
+                self._learn(new[:len(new) // 2])
+                self._learn(new[len(new) // 2:])
             else:
-                groups = self._align(a, b, list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts))))
-                self.groups.append(";".join(groups))
-                self.sizes.extend((len(a), len(b), len(groups)))
-            self.ends.append(len(self.links))
-
-    def _align(self, a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> list[str]:
-        """The groups as text; links go to the common list, the second side's token in the upper half."""
-        groups, i, j, a_from, b_from = [], 0, 0, 0, 0
-        while i < len(a):
-            self.links.append(b[j] << 32 | a[i])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i += a_end <= b_end
-            j += b_end <= a_end
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                a_from, b_from = i, j
-        return groups
+                self.numbers[text] = len(self.groups)
+                self.groups.append(None)
+                self.sizes.extend((0, 0, 0, 0))
+            return
+
+        a, b = np.array(a), np.array(b)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        chunk_ends = np.cumsum([len(chunk.encode()) + 1 for chunk in new])
+        # Between two neighbouring ends of either side lies what one pair of tokens shares.
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        both = np.diff(ends, append=-1) == 0
+        ends, group_ends = ends[~both], ends[both]
+        self.links.frombytes((b[np.searchsorted(b_ends, ends)] << 32 | a[np.searchsorted(a_ends, ends)]).tobytes())
+        counts = [np.bincount(np.searchsorted(chunk_ends, of)) for of in (a_ends, b_ends, group_ends, ends)]
+        self.sizes.frombytes(np.column_stack(counts).astype(np.int64).tobytes())
+
+        # The groups as text: each group's a tokens, then its b tokens, with what stands between.
+        side = np.concatenate([np.searchsorted(group_ends, a_ends) * 2, np.searchsorted(group_ends, b_ends) * 2 + 1])
+        order = np.argsort(side, kind="stable")
+        side, chunk = side[order], np.searchsorted(chunk_ends, group_ends)[side[order] // 2]
+        between = np.where(np.diff(side) == 0, ",", np.where(side[:-1] % 2 == 0, "|", np.where(np.diff(chunk) == 0, ";", "\n")))
+        pieces = np.empty(2 * len(side) - 1, dtype=object)
+        pieces[::2], pieces[1::2] = self.written[np.concatenate([a, b])[order]], between
+        self.numbers.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
+        self.groups += "".join(pieces.tolist()).split("\n")
 
     def numbered(self, texts: list[str | None]) -> list[list[int]]:
         """The chunk numbers of each text; null and empty texts have none."""
@@ -187,8 +208,7 @@ def _block(aligner: Aligner, ids: list, texts: list, block: str) -> list[dict]:
     groups = [[aligner.groups[n] for n in parts] for parts in numbers]
     fine = [None not in parts for parts in groups]
     numbers = [np.array(parts if good else [], dtype=np.int64) for parts, good in zip(numbers, fine)]
-    ends, links = np.array(aligner.ends), np.frombuffer(aligner.links, dtype=np.int64) if aligner.links else np.zeros(0, np.int64)
-    sizes = np.column_stack([np.array(aligner.sizes).reshape(-1, 3), np.diff(ends)])
+    links, sizes = np.array(aligner.links, dtype=np.int64), np.array(aligner.sizes, dtype=np.int64).reshape(-1, 4)
     rows = []
     for place, (doc_id, parts, own) in enumerate(zip(ids, groups, numbers)):
         n_a, n_b, n_groups, n_links = sizes[own].sum(axis=0).tolist()
@@ -201,7 +221,8 @@ def _block(aligner: Aligner, ids: list, texts: list, block: str) -> list[dict]:
     occurring, times = np.unique(np.concatenate(numbers) * len(ids) + owner, return_counts=True)
     chunk, owner = occurring // len(ids), occurring % len(ids)
     length = sizes[chunk, 3]
-    at = np.repeat(ends[chunk] - np.cumsum(length) + length, length) + np.arange(length.sum())
+    starts = np.cumsum(sizes[:, 3]) - sizes[:, 3]
+    at = np.repeat(starts[chunk] - np.cumsum(length) + length, length) + np.arange(length.sum())
     used, place = np.unique(links[at], return_inverse=True)
     part = (used >> 32) % PARTS
     order = np.argsort(part, kind="stable")
