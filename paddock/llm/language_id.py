@@ -59,7 +59,8 @@ def _compressors(languages: tuple) -> list[tuple[str, zstandard.ZstdCompressor]]
 def classify(text: str | None, compressors: list) -> tuple[str, float]:
     """The language of one text and the margin to the runner-up, as a share of the runner-up's size."""
     text = letters_only(text or "")
-    if not text or not compressors:
+    # Signs such as a superscript 2 or a circled 1 count as word characters, but are no letters.
+    if not compressors or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     blocks = [text[at:at + BLOCK_CHARS].encode() for at in range(0, len(text), BLOCK_CHARS)]
     sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in compressors)

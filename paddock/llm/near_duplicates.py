@@ -12,8 +12,9 @@ Texts that agree in a band of coordinates share a bucket.  Large families of nea
 copies are joined first, without comparing all their pairs: each round holds one text
 per group against the bucket's most connected text, with an exact count of common
 shingles, and joins the groups that match, until no bucket gives a new match.  Then
-all texts of a bucket that are still in different groups are compared by their
-signatures, and those that may be near copies are counted exactly.
+all texts of a bucket that are still in different groups are compared where they are, by
+their signatures and, if they may be near copies, exactly.  Only links that join two
+groups leave the bucket, so that a large family gives no more links than it has texts.
 """
 
 from __future__ import annotations
@@ -36,13 +37,13 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 32, 5
 #: Coordinates in which near copies agree; at a similarity of 0.8 fewer agree in about 3 of a million cases.
 AGREEING = 104
-#: Texts of a bucket that are compared with each other, or with so many others, at a time.
-PART = 2000
+#: Texts of a bucket that are compared with each other, or with so many others, at a time; fewer if they are long.
+PART, PART_BYTES = 2000, 64_000_000
 #: Chance of at most 0, 1, 2, ... darts in a cell that gets one on average.
 AT_MOST = np.cumsum(np.exp(-1.0) / np.cumprod(np.concatenate(([1.0], np.arange(1, 16)))))
 LATE = np.uint64(2**64 - 1)
-#: Shingles whose darts are thrown at once.
-AT_ONCE = 20_000
+#: Darts that a text of a few words throws, and darts that are thrown at once.
+DARTS, AT_ONCE = 1300, 50_000
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -109,6 +110,27 @@ def _digest(words: np.ndarray) -> bytes:
     return b"".join(window_hashes(w, len(w))[:1].tobytes() for w in (words, mix_bits(words, 7)))
 
 
+def sign_texts(texts: list[str | None], hashes: WordHashes, repeats: bool) -> pd.DataFrame:
+    """The ``digest``, ``bands`` and ``signature`` of each text (see ``_signed``); few texts at a time throw their darts."""
+    digests, bands, signatures = [], [], []
+    for part in slices(texts, lambda t: len(t or "") // 6 + DARTS, AT_ONCE):
+        words = [hashes.of(text_words(t)) for t in part]
+        found = [shingles(w, repeats) if len(w) else (w, w.astype(np.float64)) for w in words]
+        owner = np.repeat(np.arange(len(part)), [len(s) for s, _ in found])
+        signature = dart_signatures(
+            np.concatenate([s for s, _ in found]), np.concatenate([w for _, w in found]),
+            owner, len(part), BANDS * BAND_ROWS,
+        ).reshape(len(part), BANDS, BAND_ROWS)
+        band = np.zeros((len(part), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+        for n in range(BAND_ROWS):
+            band = mix_bits(band, 11) + signature[:, :, n]
+        band = mix_bits(band, 13).view(np.int64)
+        signatures += [row.tobytes() for row in signature.reshape(len(part), -1).astype(np.uint8)]
+        digests += [_digest(w) for w in words]
+        bands += [b if len(w) else None for b, w in zip(band, words)]
+    return pd.DataFrame({"digest": digests, "bands": bands, "signature": signatures})
+
+
 def _signed(text: Column, repeats: bool) -> Column:
     """A struct per text: a ``digest`` of its words, the hashes of its signature's ``bands``, and a byte of each coordinate."""
 
@@ -116,23 +138,7 @@ def _signed(text: Column, repeats: bool) -> Column:
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for texts in batches:
-            digests, bands, signatures = [], [], []
-            for part in slices(list(texts), lambda t: len(t or "") // 6 + 1, AT_ONCE):
-                words = [hashes.of(text_words(t)) for t in part]
-                found = [shingles(w, repeats) if len(w) else (w, w.astype(np.float64)) for w in words]
-                owner = np.repeat(np.arange(len(part)), [len(s) for s, _ in found])
-                signature = dart_signatures(
-                    np.concatenate([s for s, _ in found]), np.concatenate([w for _, w in found]),
-                    owner, len(part), BANDS * BAND_ROWS,
-                ).reshape(len(part), BANDS, BAND_ROWS)
-                band = np.zeros((len(part), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
-                for n in range(BAND_ROWS):
-                    band = mix_bits(band, 11) + signature[:, :, n]
-                band = mix_bits(band, 13).view(np.int64)
-                signatures += [row.tobytes() for row in signature.reshape(len(part), -1).astype(np.uint8)]
-                digests += [_digest(w) for w in words]
-                bands += [b if len(w) else None for b, w in zip(band, words)]
-            yield pd.DataFrame({"digest": digests, "bands": bands, "signature": signatures})
+            yield sign_texts(list(texts), hashes, repeats)
 
     return sign(text)
 
@@ -186,9 +192,9 @@ def near_duplicate_groups(docs: DataFrame, repeats: bool = False) -> DataFrame:
     texts = settled(texts.where(F.length("text") > 0).groupBy("doc_id").agg(F.min("text").alias("text")))
     entries = settled(entries.select("bucket", "text_id").join(meets, "text_id"))
     groups = meets.select("text_id", F.col("text_id").alias("group_id"))
-    groups, tested = _grow(entries, texts, groups, repeats)
-    signatures = firsts.groupBy("text_id").agg(F.min("signature").alias("signature"))
-    groups = _join_rest(entries, signatures, texts, groups, tested, repeats)
+    groups = _grow(entries, texts, groups, repeats)
+    signatures = firsts.groupBy("text_id").agg(F.min(F.struct("signature", "bands")).alias("s")).select("text_id", "s.*")
+    groups = _join_rest(entries, signatures, texts, groups, repeats)
 
     ids = members.join(groups, "text_id", "left").select(
         "doc_id", "text_id", F.coalesce("group_id", "text_id").alias("group_id")
@@ -216,8 +222,8 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     return settled(groups.select("text_id", F.coalesce("root", "group_id").alias("group_id")))
 
 
-def _grow(entries: DataFrame, texts: DataFrame, groups: DataFrame, repeats: bool) -> tuple[DataFrame, DataFrame]:
-    """Join groups (``text_id, group_id``) that match a bucket's leader, until none does; also the pairs compared."""
+def _grow(entries: DataFrame, texts: DataFrame, groups: DataFrame, repeats: bool) -> DataFrame:
+    """Join groups (``text_id, group_id``) that match a bucket's leader, until none does."""
     tested = None
     while True:
         standing = entries.join(groups, "text_id").groupBy("bucket", "group_id").agg(
@@ -240,38 +246,55 @@ def _grow(entries: DataFrame, texts: DataFrame, groups: DataFrame, repeats: bool
         tested = untested if tested is None else settled(tested.union(untested))
         links = pairs.where("alike").select("left", "right")
         if links.isEmpty():
-            return groups, tested
+            return groups
         groups = _joined(groups, links)
 
 
-def _join_rest(
-    entries: DataFrame, signatures: DataFrame, texts: DataFrame, groups: DataFrame, tested: DataFrame, repeats: bool
-) -> DataFrame:
-    """Join groups of which any two texts that share a bucket match; ``tested`` pairs are known not to."""
+def _elements(text: Column, repeats: bool) -> Column:
+    """The hashed shingles of each text in order, as bytes; with ``repeats`` each occurrence is one of its own."""
+
+    @F.pandas_udf("binary")
+    def elements(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = WordHashes()
+        for texts in batches:
+            out = []
+            for text in texts:
+                found, weights = shingles(hashes.of(text_words(text)), repeats)
+                times = weights.astype(np.int64)
+                nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                out.append(np.sort(mix_bits(np.repeat(found, times), nth)).tobytes())
+            yield pd.Series(out)
+
+    return elements(text)
+
+
+def _join_rest(entries: DataFrame, signatures: DataFrame, texts: DataFrame, groups: DataFrame, repeats: bool) -> DataFrame:
+    """Join groups of which any two texts that share a bucket match."""
     rows = entries.select("bucket", "text_id").join(groups, "text_id")
-    mixed = rows.groupBy("bucket").agg(
-        F.min("group_id").alias("least"), F.max("group_id").alias("most"), F.ceil(F.count("*") / PART).alias("parts")
-    )
-    rows = rows.join(mixed.where("least < most").select("bucket", "parts"), "bucket").join(signatures, "text_id")
+    mixed = rows.groupBy("bucket").agg(F.min("group_id").alias("least"), F.max("group_id").alias("most"))
+    rows = settled(rows.join(mixed.where("least < most").select("bucket"), "bucket"))
+    held = texts.join(rows.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
+    held = settled(held.select(F.col("doc_id").alias("text_id"), _elements(F.col("text"), repeats).alias("elements")))
     # A crowded bucket is split, and every part of it meets every other part and itself.
+    sizes = rows.join(held.select("text_id", F.length("elements").alias("bytes")), "text_id").groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / PART, F.sum("bytes") / PART_BYTES)).alias("parts")
+    )
+    rows = rows.join(sizes, "bucket")
     rows = rows.withColumn("own", F.pmod(F.xxhash64("text_id"), "parts")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     )
-    rows = rows.select(
-        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
+    rows = rows.join(signatures, "text_id").join(held, "text_id").select(
+        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "bucket",
         F.when(F.col("own") == F.col("other"), F.xxhash64("text_id")).otherwise(F.col("own")).alias("side"),
-        F.xxhash64("group_id").alias("group"), "text_id", "signature",
+        F.xxhash64("group_id").alias("group"), "text_id", "signature", "bands", "elements",
     )
     kind = rows.schema["text_id"].dataType.simpleString()
-    pairs = rows.repartition("part").sortWithinPartitions("part").mapInArrow(_close_pairs, f"a {kind}, b {kind}")
-    pairs = pairs.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right")).distinct()
-    pairs = _compared(pairs.join(tested, ["left", "right"], "left_anti"), texts, repeats)
-    links = pairs.where("alike").select("left", "right")
+    links = settled(rows.repartition("part").sortWithinPartitions("part").mapInArrow(_joining_links, f"left {kind}, right {kind}"))
     return groups if links.isEmpty() else _joined(groups, links)
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts of a part, but not of a side or group, that agree in enough coordinates; rows are sorted by part."""
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of near copies, but not of a side, that join the groups of a part; rows are sorted by part."""
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -280,16 +303,22 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last part may go on in the next batch.
         whole = int(np.searchsorted(part, part[-1])) if len(part) else 0
         held = rows.slice(whole)
-        yield from _close_rows(rows.slice(0, whole))
+        yield from _links_within(rows.slice(0, whole))
     if held is not None:
-        yield from _close_rows(held)
+        yield from _links_within(held)
+
 
+def _links_within(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Compare every row with the next of its part, then with the one after that, and so on.
 
-def _close_rows(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Compare every row with the next of its part, then with the one after that, and so on."""
-    part, side, group = (rows[name].to_numpy() for name in ("part", "side", "group"))
+    Two texts that share several buckets are compared in the first of their common bands.
+    """
+    part, side, bucket = (rows[name].to_numpy() for name in ("part", "side", "bucket"))
+    group = np.unique(rows["group"].to_numpy(), return_inverse=True)[1]
     signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), dtype=np.uint8).reshape(len(part), BANDS * BAND_ROWS)
-    at, step = np.arange(len(part)), 1
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(part), BANDS)
+    elements = [np.frombuffer(e.as_py(), dtype=np.uint64) for e in rows["elements"]]
+    at, step, links = np.arange(len(part)), 1, []
     while len(at):
         at = at[at + step < len(part)]
         at = at[part[at] == part[at + step]]
@@ -298,10 +327,27 @@ def _close_rows(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         # Eight coordinates are added at a time, each in a byte of its own.
         agreeing = equal.view(np.uint64).sum(axis=1).view(np.uint8).reshape(-1, 8).sum(axis=1)
         close = apart[agreeing >= AGREEING]
-        if len(close):
-            ids = rows["text_id"]
-            yield from pa.table({"a": ids.take(close), "b": ids.take(close + step)}).combine_chunks().to_batches()
+        common = bands[close] == bands[close + step]
+        close = close[bands[close, common.argmax(axis=1)] == bucket[close]]
+        for a in close.tolist():
+            b = a + step
+            if group[a] != group[b] and _similar(elements[a], elements[b]):
+                links.append((a, b))
+                group[group == group[b]] = group[a]
         step += 1
+    if links:
+        left, right = (rows["text_id"].take(pa.array(ids)) for ids in zip(*links))
+        yield from pa.table({"left": left, "right": right}).combine_chunks().to_batches()
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets have ``SIMILARITY`` of their elements in common."""
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return common >= SIMILARITY * (len(both) - common)
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:

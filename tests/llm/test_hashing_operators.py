@@ -1,6 +1,7 @@
 """Passage removal and near-duplicate groups against brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -109,3 +110,11 @@ def test_texts_that_share_an_id_are_judged_each_by_itself(spark):
     rows = [(1, prose(1, 60)), (2, prose(1, 60)), (2, prose(2, 60)), (2, prose(2, 60)), (3, prose(2, 60)), (3, prose(3, 60))]
     kept = N.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
     assert by_id(kept, "doc_id", "text") == sorted([rows[0], rows[2], rows[5]], key=str)
+
+
+def test_many_very_short_texts_take_little_memory():
+    tracemalloc.start()
+    signed = N.sign_texts([f"a{n} b{n}" for n in range(10_000)], N.WordHashes(), False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(signed) == 10_000 and peak < 100_000_000

@@ -25,6 +25,8 @@ def test_languages_are_told_apart(spark, odd_docs):
     assert found.where("doc_id.lang = lang_pred AND accepted").count() >= 0.98 * found.count()
     odd = {r.doc_id: r.lang_pred for r in L.identify_languages(odd_docs, odd_docs).collect()}
     assert odd[3] == odd[4] == odd[5] == "und"
+    signs = spark.createDataFrame([(1, "½ ² ①"), (2, "½ " + rows[0][1])], "doc_id LONG, text STRING")
+    assert [r.lang_pred for r in L.identify_languages(signs, docs.where("doc_id < 60")).orderBy("doc_id").collect()] == ["und", "aa"]
     assert L.keep_identified(odd_docs, odd_docs).columns == odd_docs.columns
     assert L.identify_languages(odd_docs.limit(0), odd_docs.limit(0)).count() == 0
 
