@@ -82,8 +82,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of two of three folds; the third is held out."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = F.coalesce(_fold("doc_id", 3) == 1, F.lit(False))
-    labelled = labels.where(~held_out).select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
-    found = toxicity.score_documents(docs, labelled.select("toxic", "text"))
+    found = toxicity.score_documents(docs, labels.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

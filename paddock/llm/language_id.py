@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.samples import labelled_sample
+from paddock.llm.samples import labelled_sample, marked
 
 UNDETERMINED = "und"
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -41,7 +41,7 @@ def letters_only(text: str) -> str:
 def fit_languages(docs: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> tuple[tuple[str, bytes], ...]:
     """One dictionary of raw text per language, from a bounded sample of the rows with ``text`` and ``lang``."""
     samples = defaultdict(list)
-    for lang, text in labelled_sample(docs, "lang", "text", texts, chars):
+    for lang, text in labelled_sample(docs, marked(docs, "lang"), "lang", texts, chars):
         samples[lang].append(letters_only(text))
     return tuple((lang, "\n".join(found).encode()) for lang, found in sorted(samples.items()))
 

@@ -1,4 +1,4 @@
-"""Bounded samples of labelled rows, for fitting classifiers."""
+"""Bounded samples of labelled texts, for fitting classifiers."""
 
 from __future__ import annotations
 
@@ -6,29 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, label: str, text: str, per_label: int, chars: int) -> list[tuple]:
-    """About ``per_label`` different texts of each label as (label, text), cut after ``chars`` characters.
+def marked(docs: DataFrame, *columns: str) -> DataFrame:
+    """The columns, a ``mark`` that tells texts apart, and the text's ``chance`` to be sampled; empty texts are left out."""
+    docs = docs.where(F.length("text") > 0)
+    return docs.select(*columns, F.xxhash64("text").alias("mark"), unit_hash(F.col("text")).alias("chance"))
 
-    Texts are chosen by their hash, so reruns and any partitioning give the same
-    sample.  First each label's different texts are counted; then its hash range is
-    cut so that the expected number of texts is the bound.  Copies count once.  Rows without a label or
-    text are left out.  At most the bound times the number of labels reaches the
-    driver, sorted.
+
+def labelled_sample(docs: DataFrame, labelled: DataFrame, label: str, per_label: int, chars: int) -> list[tuple]:
+    """About ``per_label`` different texts of each label as (label, text), at most ``chars`` characters of each.
+
+    ``labelled`` has a row ``label, mark, chance`` for every labelled text of ``docs`` (see
+    ``marked``), so that whole texts are neither joined nor shuffled.  Texts are chosen by
+    their hash: reruns and any partitioning give the same sample, and copies count once.  Of
+    a longer text a piece from anywhere in it is taken.  Rows without a label are left out.
+    At most the bound times the number of labels reaches the driver, sorted.
     """
-    rows = rows.select(F.col(label).alias("label"), F.col(text).alias("text")).where(
-        F.col("label").isNotNull() & (F.length("text") > 0)
-    )
-    rows = rows.withColumn("hash", F.xxhash64("text"))
-    counts = rows.select("label", "hash").distinct().groupBy("label").count()
-    shares = {r["label"]: per_label / r["count"] for r in counts.collect()}
-    if not shares:
-        return []
-    share = F.lit(0.0)
-    for value, part in shares.items():
-        share = F.when(F.col("label") == value, part).otherwise(share)
-    chosen = rows.where(unit_hash(F.col("text")) < share)
-    chosen = chosen.select("label", "hash", F.substring("text", 1, chars).alias("text")).distinct()
-    return sorted((r["label"], r["text"]) for r in chosen.collect())
+    known = labelled.where(F.col(label).isNotNull()).select(F.col(label).alias("label"), "mark", "chance").distinct()
+    sizes = known.groupBy("label").agg(F.count("*").alias("texts"))
+    chosen = known.join(sizes, "label").where(F.col("chance") < F.lit(per_label) / F.col("texts")).select("label", "mark")
+    kind = chosen.schema["label"].dataType.simpleString()
+    chosen = docs.sparkSession.createDataFrame(chosen.collect(), f"label {kind}, mark long")
+    # The list is bounded, so it is sent to where the texts are.
+    texts = docs.where(F.length("text") > 0).select("text", F.xxhash64("text").alias("mark")).join(F.broadcast(chosen), "mark")
+    start = F.floor(unit_hash(F.col("text"), seed=1) * F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    pieces = texts.select("label", "mark", F.substring("text", start, F.lit(chars)).alias("text")).distinct()
+    return sorted((r["label"], r["text"]) for r in pieces.collect())
 
 
 def unit_hash(*columns: Column, seed: int = 0) -> Column:

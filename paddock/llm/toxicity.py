@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.hashing import slices
-from paddock.llm.samples import labelled_sample
+from paddock.llm.samples import labelled_sample, marked
+from paddock.llm.storage import settled
 
 #: Letters in a subsequence, letters it may span, and what each skipped letter costs.
 LENGTH, SPAN, DECAY = 4, 6, 0.5
@@ -35,7 +36,7 @@ LETTERS = 32
 SENTENCE = 12
 LANDMARKS = 128
 #: Training bound: so many sampled texts of each label, so many characters of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 2000
+SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 20_000
 ROUNDS = 3
 #: Single letters in a row, as in "i d i o t", are one word.
 SPACED = re.compile(r"(?<![^\W_])[^\W\d_](?:[ ._*-][^\W\d_]){2,}(?![^\W_])")
@@ -272,15 +273,15 @@ def toxicity(text: Column, model: Broadcast) -> Column:
     return score(text)
 
 
-def score_documents(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Per document: ``doc_id, score, predicted``, learned from the rows ``text, toxic`` of ``labelled``.
+def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Per document: ``doc_id, score, predicted``, learned from the rows ``doc_id, toxic`` of ``labels``.
 
     Null and empty texts get the score of a text without insults.  Without labels of
     both kinds all texts score the same.  Repeated rows stay; other columns are left out.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1))
+    labelled = settled(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").join(marked(docs, "doc_id"), "doc_id"))
     share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-    sample = labelled_sample(labelled, "toxic", "text", SAMPLE_TEXTS, SAMPLE_CHARS)
+    sample = labelled_sample(docs, labelled, "toxic", SAMPLE_TEXTS, SAMPLE_CHARS)
     model = train([(label == 1, text) for label, text in sample], share)
     scored = docs.select("doc_id", toxicity(F.col("text"), docs.sparkSession.sparkContext.broadcast(model)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -11,7 +11,7 @@ from paddock.llm import mixing as M
 from paddock.llm import nearest_vectors as V
 from paddock.llm import toxicity as X
 from paddock.llm import url_reputation as U
-from paddock.llm.samples import labelled_sample
+from paddock.llm.samples import labelled_sample, marked
 from tests.llm.conftest import by_id, prose
 
 ALPHABETS = {"aa": "abcdefgh", "bb": "ghijklmn", "cc": "nopqrstu"}
@@ -34,7 +34,10 @@ def test_languages_are_told_apart(spark, odd_docs):
 def test_copies_enter_a_sample_once(spark):
     rows = [("aa", prose(n, 20)) for n in range(40)] + [("aa", prose(0, 20))] * 200
     docs = spark.createDataFrame(rows, "lang STRING, text STRING")
-    assert labelled_sample(docs, "lang", "text", 40, 1000) == sorted(rows[:40])
+    assert labelled_sample(docs, marked(docs, "lang"), "lang", 40, 1000) == sorted(rows[:40])
+    pieces = labelled_sample(docs, marked(docs, "lang"), "lang", 40, 30)
+    assert len(pieces) == 40 and {len(text) for _, text in pieces} == {30}
+    assert not all(any(text.startswith(piece) for _, text in rows) for _, piece in pieces)
 
 
 #: Invented insults; the corpus below is made up for the test.
@@ -58,7 +61,7 @@ def test_insults_are_found_in_texts_not_seen_before():
 
 
 def test_toxicity_of_odd_rows(odd_docs):
-    labelled = odd_docs.select("text", F.when(F.col("doc_id") == 1, 1).when(F.col("doc_id") == 7, 0).alias("toxic"))
+    labelled = odd_docs.select("doc_id", F.when(F.col("doc_id") == 1, 1).when(F.col("doc_id") == 7, 0).alias("toxic"))
     for labels in (labelled, labelled.limit(0)):
         scores = [r.score for r in X.score_documents(odd_docs, labels).collect()]
         assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
