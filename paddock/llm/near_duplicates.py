@@ -140,7 +140,8 @@ def _signed(text: Column, repeats: bool) -> Column:
         for texts in batches:
             yield sign_texts(list(texts), hashes, repeats)
 
-    return sign(text)
+    # A function that may be repeated is run once for a filter on its result and once more for the result.
+    return sign.asNondeterministic()(text)
 
 
 def _alike(left: Column, right: Column, repeats: bool) -> Column:
