@@ -708,3 +708,77 @@ def pit_stop_durations(spark: SparkSession, folder: str) -> DataFrame:
     from paddock.plans.careers import pit_stop_durations as durations
 
     return durations(_state(spark, folder, "pit_stops", ["duration", "milliseconds"]))
+
+
+def undercut_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Places won or lost around every pit stop."""
+    from paddock.plans.careers import undercut_gains as gains
+
+    return gains(_state(spark, folder, "pit_stops", ["lap"]), _state(spark, folder, "lap_times", ["position"]))
+
+
+def lap_pace_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fast, median and slow lap times per circuit and season."""
+    from paddock.plans.careers import lap_pace_percentiles as percentiles
+    from paddock.plans.careers import race_pace
+
+    return percentiles(race_pace(_state(spark, folder, "lap_times", ["milliseconds"])), _last_dimension(spark, folder, "races"))
+
+
+# Ratings and links between drivers -------------------------------------------------
+
+def driver_and_car_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The score each driver would be expected to get in an average car."""
+    from paddock.plans.ratings import driver_and_car_ratings as ratings
+
+    return ratings(_state(spark, folder, "results", ["constructor_id", "position"]), _last_dimension(spark, folder, "races"))
+
+
+def ranking_certainty(spark: SparkSession, folder: str) -> DataFrame:
+    """The driver ranking with the range of ranks that each driver could plausibly hold."""
+    from paddock.plans.ratings import ranking_certainty as certainty
+
+    return certainty(derived.calculated_state(_tables(spark, folder)))
+
+
+def teammate_links(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
+    """How many teammate links lead from one driver to every other."""
+    from paddock.plans.links import teammate_links as links
+
+    return links(_state(spark, folder, "results", ["constructor_id"]), start)
+
+
+def similar_driver_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of driver ids whose names are the same or nearly so in any delivery."""
+    from paddock.plans.links import similar_driver_names as similar
+    from paddock.plans.state import shaped_all
+
+    return similar(shaped_all(_tables(spark, folder), "drivers").select("driver_id", "name", "file_date"))
+
+
+# Deliveries followed one by one ------------------------------------------------------
+
+def refresh_named_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each named table shows after every delivery."""
+    from paddock.plans.replay import refresh_named_tables as refresh
+
+    return refresh(spark, _lake(spark, "named-tables"), _tables(spark, folder))
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered fact rows by outcome, per delivery and feed; all rows are stored with theirs."""
+    from paddock.plans.quarantine import quarantine_bad_rows as quarantine
+    from paddock.session import new_run_folder
+
+    return quarantine(spark, _tables(spark, folder), new_run_folder(spark, "quarantine"))
+
+
+def dominance_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The drivers and teams whose era-neutral totals each delivery changed."""
+    from functools import reduce
+
+    from paddock.plans.refresh import DeliveredInputs, refresh_dominance
+
+    tables = _tables(spark, folder)
+    lake, inputs = _lake(spark, "dominance"), DeliveredInputs(tables)
+    return reduce(DataFrame.union, [refresh_dominance(spark, lake, d, inputs) for d in tables.delivery_dates()])

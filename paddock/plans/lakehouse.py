@@ -13,6 +13,7 @@ catalog under the ``processed`` and ``presentation`` databases.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans.presentation import CALCULATED_COLUMNS, RACE_RESULTS_COLUMNS
 from paddock.plans.shaping import PROCESSED_COLUMNS
-from paddock.session import has_data_files
+from paddock.session import has_data_files, path_exists
 
 # Races per partition.  A race has about a thousand laps and a few dozen rows of
 # other facts, so full partitions hold a few hundred megabytes.
@@ -154,25 +155,33 @@ class Lakehouse:
     def _owns(self, spark: SparkSession, db: str) -> bool:
         return spark.catalog.getDatabase(db).locationUri.rstrip("/").endswith(self._database_folder(db).split(":", 1)[-1])
 
+    def table_name(self, table: str) -> str:
+        """The name under which SQL finds a table."""
+        return f"{self.processed_db if table in PROCESSED_TABLES else self.presentation_db}.{table}"
+
     def register(self, spark: SparkSession) -> None:
-        """Declare every stored table in the catalog, or bring its entry up to date.
+        """Declare all tables in the catalog, or bring their entries up to date.
 
-        Call it after each load: SQL then sees new partitions and changed files.
+        Call it after each load: SQL then sees new partitions and changed files.  A table
+        without rows has a name too.
         """
-        for db, tables in ((self.processed_db, PROCESSED_TABLES), (self.presentation_db, PRESENTATION_TABLES)):
+        for db in (self.processed_db, self.presentation_db):
             if not spark.catalog.databaseExists(db):
                 spark.sql(f"CREATE DATABASE {db} LOCATION '{self._database_folder(db)}'")
             elif not self._owns(spark, db):
                 raise ValueError(f"database {db} belongs to other tables; give this lakehouse other database names")
-            for t in tables:
-                if not self.exists(spark, t):
-                    continue
-                name = f"{db}.{t}"
-                if not spark.catalog.tableExists(name):
-                    spark.catalog.createTable(name, path=self.path(t), source="parquet")
-                if t in PARTITION_COLUMN:
-                    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-                spark.catalog.refreshTable(name)
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(lambda table: self._declare(spark, table), PROCESSED_TABLES + PRESENTATION_TABLES))
+
+    def _declare(self, spark: SparkSession, table: str) -> None:
+        name, columns = self.table_name(table), ", ".join(partition_columns(table))
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.stored_schema(table)}) USING parquet "
+            f"{f'PARTITIONED BY ({columns})' if columns else ''} LOCATION '{self.path(table)}'"
+        )
+        if columns and path_exists(spark, self.path(table)):
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
 
     def drop_databases(self, spark: SparkSession) -> None:
         """Drop this lakehouse's databases from the catalog; the tables' files stay."""

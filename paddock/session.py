@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,6 +58,12 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/paddock-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared checkpoint folder, for steps that build on each other."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be checked with ``os``."""
     if path.startswith("file://"):
@@ -123,5 +129,6 @@ __all__ = [
     "delete_own_folder",
     "file_names",
     "make_marker",
+    "settled",
     "local_path",
 ]

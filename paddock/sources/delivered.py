@@ -8,6 +8,8 @@ the same shaping code serves a single delivery or all of them at once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def _declared_columns(spec: FeedSpec) -> list[str]:
 
 
 # Delivery dates already listed, per (folder, modification stamp).
-_DATES: dict[tuple[str, int], list[str]] = {}
+_DATES: dict[tuple[str, tuple[int, ...]], list[str]] = {}
 
 
 class DeliveredTables:
@@ -50,24 +52,20 @@ class DeliveredTables:
         return self.table(name).filter(F.col("file_date") == F.lit(file_date)).select(*_declared_columns(spec))
 
     def delivery_dates(self) -> list[str]:
-        """Delivery dates in order.
-
-        Every delivery carries the full circuits snapshot, so the distinct
-        ``file_date`` values of that small, fixed-size feed list them all; the
-        list is tiny (one entry per delivery).
-        """
+        """The dates on which any feed was delivered, in order; the list has one entry per delivery."""
         key = (self.folder, self._stamp())
         if key not in _DATES:
-            rows = self.table("circuits").select("file_date").distinct().orderBy("file_date").collect()
-            _DATES[key] = [r[0] for r in rows]
+            feeds = [self.table(spec.name).select("file_date").distinct() for spec in FEEDS]
+            rows = reduce(DataFrame.union, feeds).distinct().where("file_date IS NOT NULL").collect()
+            _DATES[key] = sorted(r[0] for r in rows)
         return list(_DATES[key])
 
-    def _stamp(self) -> int:
-        """Modification time of the circuits table, so a rewritten landing zone is listed again."""
+    def _stamp(self) -> tuple[int, ...]:
+        """Modification times of the feeds, so that a rewritten landing zone is listed again."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path("circuits"))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getFileStatus(path).getModificationTime())
+        paths = [jvm.org.apache.hadoop.fs.Path(self.path(spec.name)) for spec in FEEDS]
+        fs = paths[0].getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return tuple(int(fs.getFileStatus(path).getModificationTime()) for path in paths)
 
     def last_delivery(self) -> str:
         return self.delivery_dates()[-1]
