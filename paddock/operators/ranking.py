@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import settled
+
 
 @dataclass(frozen=True)
 class Order:
@@ -67,7 +69,8 @@ def rank_by(
 
     values = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     sort_exprs = [F.col(g).asc_nulls_first() for g in group] + [o.expr() for o in order]
-    ranged = values.repartitionByRange(n, *sort_exprs).withColumn("_pid", F.spark_partition_id())
+    # Stored once: the two uses below must see the same ranges, and ranges are sampled anew whenever they are computed.
+    ranged = settled(values.repartitionByRange(n, *sort_exprs).withColumn("_pid", F.spark_partition_id()))
 
     part_key = ["_pid"] + group
     before_in_part = Window.partitionBy(*part_key).orderBy(*sort_exprs).rowsBetween(

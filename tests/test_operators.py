@@ -108,3 +108,16 @@ def test_rank_by_spreads_one_large_group(spark):
     got = rank_by(df, [desc("v")], "r", group=["g"], num_partitions=8)
     want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
     assert rows(got) == rows(want)
+
+
+def test_ranks_hold_when_no_shuffle_is_reused(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(60_000).select((F.xxhash64("id") % 1_000_000).alias("v"))
+        ranked = rank_by(rows, [desc("v")], "place", num_partitions=50).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    ordered, expected = sorted((r["v"] for r in ranked), reverse=True), {}
+    for place, value in enumerate(ordered, 1):
+        expected.setdefault(value, place)
+    assert len(ranked) == 60_000 and all(r["place"] == expected[r["v"]] for r in ranked)
