@@ -111,7 +111,10 @@ def _digest(words: np.ndarray) -> bytes:
 
 
 def sign_texts(texts: list[str | None], hashes: WordHashes, repeats: bool) -> pd.DataFrame:
-    """The ``digest``, ``bands`` and ``signature`` of each text (see ``_signed``); few texts at a time throw their darts."""
+    """Per text: a ``digest`` of its words, the hashes of its signature's ``bands``, and a byte of each coordinate.
+
+    Few texts at a time throw their darts, which bounds the memory.
+    """
     digests, bands, signatures = [], [], []
     for part in slices(texts, lambda t: len(t or "") // 6 + DARTS, AT_ONCE):
         words = [hashes.of(text_words(t)) for t in part]
@@ -132,13 +135,13 @@ def sign_texts(texts: list[str | None], hashes: WordHashes, repeats: bool) -> pd
 
 
 def _signed(text: Column, repeats: bool) -> Column:
-    """A struct per text: a ``digest`` of its words, the hashes of its signature's ``bands``, and a byte of each coordinate."""
+    """A struct per text: a ``digest`` of its words and the hashes of its signature's ``bands``."""
 
-    @F.pandas_udf("digest binary, bands array<long>, signature binary")
+    @F.pandas_udf("digest binary, bands array<long>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for texts in batches:
-            yield sign_texts(list(texts), hashes, repeats)
+            yield sign_texts(list(texts), hashes, repeats)[["digest", "bands"]]
 
     # A function that may be repeated is run once for a filter on its result and once more for the result.
     return sign.asNondeterministic()(text)
@@ -194,8 +197,7 @@ def near_duplicate_groups(docs: DataFrame, repeats: bool = False) -> DataFrame:
     entries = settled(entries.select("bucket", "text_id").join(meets, "text_id"))
     groups = meets.select("text_id", F.col("text_id").alias("group_id"))
     groups = _grow(entries, texts, groups, repeats)
-    signatures = firsts.groupBy("text_id").agg(F.min(F.struct("signature", "bands")).alias("s")).select("text_id", "s.*")
-    groups = _join_rest(entries, signatures, texts, groups, repeats)
+    groups = _join_rest(entries, texts, groups, repeats)
 
     ids = members.join(groups, "text_id", "left").select(
         "doc_id", "text_id", F.coalesce("group_id", "text_id").alias("group_id")
@@ -251,11 +253,14 @@ def _grow(entries: DataFrame, texts: DataFrame, groups: DataFrame, repeats: bool
         groups = _joined(groups, links)
 
 
-def _elements(text: Column, repeats: bool) -> Column:
-    """The hashed shingles of each text in order, as bytes; with ``repeats`` each occurrence is one of its own."""
+def _described(text: Column, repeats: bool) -> Column:
+    """What texts are compared by: ``bands``, ``signature`` and their hashed shingles in order, as bytes.
+
+    With ``repeats`` each occurrence of a shingle is one of its own.
+    """
 
-    @F.pandas_udf("binary")
-    def elements(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("bands array<long>, signature binary, elements binary")
+    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for texts in batches:
             out = []
@@ -264,18 +269,23 @@ def _elements(text: Column, repeats: bool) -> Column:
                 times = weights.astype(np.int64)
                 nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                 out.append(np.sort(mix_bits(np.repeat(found, times), nth)).tobytes())
-            yield pd.Series(out)
+            yield sign_texts(list(texts), hashes, repeats)[["bands", "signature"]].assign(elements=out)
+
+    return describe.asNondeterministic()(text)
 
-    return elements(text)
 
+def _join_rest(entries: DataFrame, texts: DataFrame, groups: DataFrame, repeats: bool) -> DataFrame:
+    """Join groups of which any two texts that share a bucket match.
 
-def _join_rest(entries: DataFrame, signatures: DataFrame, texts: DataFrame, groups: DataFrame, repeats: bool) -> DataFrame:
-    """Join groups of which any two texts that share a bucket match."""
+    Only texts in buckets of several groups take part.  They are few, so their signatures
+    are made again here; keeping those of all texts would move much more data.
+    """
     rows = entries.select("bucket", "text_id").join(groups, "text_id")
     mixed = rows.groupBy("bucket").agg(F.min("group_id").alias("least"), F.max("group_id").alias("most"))
     rows = settled(rows.join(mixed.where("least < most").select("bucket"), "bucket"))
     held = texts.join(rows.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
-    held = settled(held.select(F.col("doc_id").alias("text_id"), _elements(F.col("text"), repeats).alias("elements")))
+    held = held.select(F.col("doc_id").alias("text_id"), _described(F.col("text"), repeats).alias("s"))
+    held = settled(held.select("text_id", "s.*"))
     # A crowded bucket is split, and every part of it meets every other part and itself.
     sizes = rows.join(held.select("text_id", F.length("elements").alias("bytes")), "text_id").groupBy("bucket").agg(
         F.ceil(F.greatest(F.count("*") / PART, F.sum("bytes") / PART_BYTES)).alias("parts")
@@ -284,7 +294,7 @@ def _join_rest(entries: DataFrame, signatures: DataFrame, texts: DataFrame, grou
     rows = rows.withColumn("own", F.pmod(F.xxhash64("text_id"), "parts")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     )
-    rows = rows.join(signatures, "text_id").join(held, "text_id").select(
+    rows = rows.join(held, "text_id").select(
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "bucket",
         F.when(F.col("own") == F.col("other"), F.xxhash64("text_id")).otherwise(F.col("own")).alias("side"),
         F.xxhash64("group_id").alias("group"), "text_id", "signature", "bands", "elements",
@@ -357,10 +367,12 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Documents without words or without an id stay.  Different texts that share an id are
     judged each by itself; of rows with the same id and text one stays.
     """
-    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
-    others = groups.where(F.col("group_id") < F.col("doc_id")).select(F.col("doc_id").alias("other")).distinct()
-    kept = docs.join(others, key == others["other"], "left_anti")
-    return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id", "text"]).unionByName(
-        docs.where(F.col("doc_id").isNull())
-    ).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    known = F.col("doc_id").isNotNull()
+    groups = near_duplicate_groups(docs.select(
+        F.when(known, F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).alias("doc_id"), "text"))
+    others = groups.where(F.col("group_id") < F.col("doc_id")).select("doc_id.*").distinct()
+    # Both steps go by the same columns, so that whole texts are shuffled once.
+    key = ["doc_id", "text_hash"]
+    kept = rows.where(known).join(others, key, "left_anti").dropDuplicates(key)
+    return kept.select("doc.*").unionByName(docs.where(~known))
