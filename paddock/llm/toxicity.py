@@ -182,17 +182,21 @@ def train(samples: list[tuple[bool, str]], share: float) -> ToxicityModel:
 
     # The sentences' similarities to the landmarks, as sums over their words.
     vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for s in sentences for w in s))}
-    at, codes, weights = subsequences(list(vocabulary))
-    weights = weights / word_lengths(at, codes, weights, len(vocabulary))[at]
-    place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-    shared = known[place] == codes
     basis = (marks.T @ project).astype(np.float32)
-    words = np.zeros((len(vocabulary), basis.shape[1]), dtype=np.float32)
-    order = np.flatnonzero(shared)[np.argsort(at[shared], kind="stable")]
-    for start in range(0, len(order), 20_000):
-        some = order[start:start + 20_000]
-        first = np.flatnonzero(np.diff(at[some], prepend=-1))
-        words[at[some][first]] += np.add.reduceat(basis[place[some]] * weights[some, None].astype(np.float32), first)
+    words, spelled = np.zeros((len(vocabulary), basis.shape[1]), dtype=np.float32), list(vocabulary)
+    # Subsequences are many times larger than their words, so few words have theirs at a time.
+    for first in range(0, len(spelled), 5_000):
+        some = spelled[first:first + 5_000]
+        at, codes, weights = subsequences(some)
+        weights = weights / word_lengths(at, codes, weights, len(some))[at]
+        place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+        order = np.flatnonzero(known[place] == codes)
+        order = order[np.argsort(at[order], kind="stable")]
+        for start in range(0, len(order), 20_000):
+            part = order[start:start + 20_000]
+            begin = np.flatnonzero(np.diff(at[part], prepend=-1))
+            sums = np.add.reduceat(basis[place[part]] * weights[part, None].astype(np.float32), begin)
+            words[first + at[part][begin]] += sums
     features = np.stack([words[[vocabulary[w] for w in s]].sum(axis=0) for s in sentences])
 
     labels = toxic[owner]
