@@ -3,22 +3,22 @@
 Stored tables are Parquet folders addressed by path; a catalog entry can be
 laid over them for SQL access.  Plain Parquet has no transaction log, so a
 keyed upsert works partition by partition: the partitions that incoming rows
-touch are read, changed as DataFrames and written back with dynamic partition
-overwrite, which replaces exactly those partitions once all tasks are done.
+touch are read, changed as DataFrames, written beside the old ones and then put
+in their place, all of them or none (``paddock.operators.replacement``).
 This assumes one writer per table.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.changes import require_keys, upsert
-from paddock.session import delete_own_folder, file_names, has_data_files
+from paddock.operators.replacement import replace_partitions, undo_stopped_loads
+from paddock.session import delete_own_folder, has_data_files
 
 # Stands for NULL among partition values written as text.
 _NULL = "\u0000"
@@ -75,9 +75,15 @@ def in_partitions(cols: Sequence[str], values: Sequence[tuple]):
     return name.isin([_as_text(v) for v in values])
 
 
-def _partition_folder(path: str, cols: Sequence[str], values: Sequence) -> str:
+def _partition_folder(cols: Sequence[str], values: Sequence) -> str:
     folder = ["__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values]
-    return path.rstrip("/") + "".join(f"/{c}={v}" for c, v in zip(cols, folder))
+    return "/".join(f"{c}={v}" for c, v in zip(cols, folder))
+
+
+def _read_for_change(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table about to be changed, without the traces of a load that died."""
+    undo_stopped_loads(spark, path)
+    return spark.read.parquet(path)
 
 
 def rewrite_partitions(
@@ -88,6 +94,7 @@ def rewrite_partitions(
     change,
     touched: Sequence[tuple] | None = None,
     schema: str | None = None,
+    placing: Callable[[str], None] | None = None,
 ) -> None:
     """Apply ``change(touched_target, incoming) -> new rows`` to the touched partitions.
 
@@ -96,32 +103,23 @@ def rewrite_partitions(
     replace them; a partition left without rows is dropped.  Other partitions
     keep their files.  ``schema`` (DDL, partition columns included) is the
     stored table's schema; giving it saves inferring it on every read.
+    A stop at any point leaves the table as it was; ``placing`` follows the
+    load partition by partition (see ``replace_partitions``).
     """
     cols = _columns(partition_col)
+    undo_stopped_loads(spark, path)
     if not has_data_files(spark, path):
-        write_partitioned(change(None, incoming), path, cols)
+        first = change(None, incoming)
+        replace_partitions(spark, path, [], lambda folder: write_partitioned(first, folder, cols), placing)
         return
     current = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
     if touched is None:
         touched = [tuple(r) for r in incoming.select(*cols).distinct().collect()]
     if not touched:
         return
-    folders = [_partition_folder(path, cols, v) for v in touched]
-    before = {f: set(file_names(spark, f)) for f in folders}
-    new_rows = change(current.filter(in_partitions(cols, touched)), incoming)
-    write_partitioned(new_rows.select(*current.columns), path, cols, dynamic=True)
-    # The write replaces all files of a partition, so one that still has an old file got no rows.
-    emptied = [f for f, names in before.items() if names & set(file_names(spark, f))]
-    if emptied:
-        nothing = spark.createDataFrame([], current.drop(*cols).schema)
-        with ThreadPoolExecutor(8) as pool:
-            list(pool.map(lambda folder: _drop_partition(nothing, folder), emptied))
-
-
-def _drop_partition(nothing: DataFrame, folder: str) -> None:
-    """Overwrite a partition with no rows, then remove the folder that this write has made."""
-    nothing.write.mode("overwrite").parquet(folder)
-    delete_own_folder(nothing.sparkSession, folder)
+    new_rows = change(current.filter(in_partitions(cols, touched)), incoming).select(*current.columns)
+    replace_partitions(spark, path, [_partition_folder(cols, v) for v in touched],
+                       lambda folder: write_partitioned(new_rows, folder, cols), placing)
 
 
 def upsert_table(
@@ -133,6 +131,7 @@ def upsert_table(
     key_may_move: bool = False,
     validate: bool = True,
     schema: str | None = None,
+    placing: Callable[[str], None] | None = None,
 ) -> None:
     """Keyed upsert into a stored table, rewriting only the touched partitions.
 
@@ -147,6 +146,7 @@ def upsert_table(
         require_keys(source, keys, name=path)
     touched = None
     cols = _columns(partition_col)
+    undo_stopped_loads(spark, path)
     if key_may_move and has_data_files(spark, path):
         stored = spark.read.parquet(path).select(*keys, *cols)
         holding = stored.join(source.select(*keys), list(keys), "left_semi").select(*cols)
@@ -159,6 +159,7 @@ def upsert_table(
         lambda target, incoming: incoming if target is None else upsert(target, incoming, keys),
         touched=touched,
         schema=schema,
+        placing=placing,
     )
 
 
@@ -169,7 +170,7 @@ def reload_partitions(spark: SparkSession, source: DataFrame, path: str, partiti
 
 def delete_in_place(spark: SparkSession, path: str, predicate, partition_col: str) -> None:
     """DELETE on a stored table: rewrite the partitions holding matching rows, drop emptied ones."""
-    current = spark.read.parquet(path)
+    current = _read_for_change(spark, path)
     hit = current.filter(F.coalesce(predicate, F.lit(False))).select(*_columns(partition_col)).distinct()
     rewrite_partitions(
         spark,
@@ -184,7 +185,7 @@ def update_in_place(spark: SparkSession, path: str, predicate, assignments, part
     """UPDATE on a stored table: rewrite only the partitions holding matching rows."""
     from paddock.operators.changes import update_where
 
-    current = spark.read.parquet(path)
+    current = _read_for_change(spark, path)
     hit = current.filter(F.coalesce(predicate, F.lit(False))).select(*_columns(partition_col)).distinct()
     rewrite_partitions(
         spark,

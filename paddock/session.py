@@ -73,6 +73,12 @@ def local_path(path: str) -> str:
     return path
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path's file system and the path itself, as Hadoop objects, so any file system works."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
@@ -81,19 +87,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds at least one data file (names not starting with _ or .)."""
-    if not path_exists(spark, path):
+    """Whether a folder holds at least one file that Spark would read (no name on the way starts with _ or .)."""
+    fs, folder = hadoop_path(spark, path)
+    if not fs.exists(folder):
         return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith("_") and not name.startswith("."):
-            return True
-    return False
+    status = fs.getFileStatus(folder)
+    if status.isFile():
+        return not _hidden(folder.getName())
+    inside = [s for s in fs.listStatus(folder) if not _hidden(s.getPath().getName())]
+    return any(s.isFile() for s in inside) or any(has_data_files(spark, s.getPath().toString()) for s in inside)
 
 
 def file_names(spark: SparkSession, folder: str) -> list[str]:
@@ -124,6 +131,7 @@ __all__ = [
     "build_session",
     "checkpoint_root",
     "new_run_folder",
+    "hadoop_path",
     "path_exists",
     "has_data_files",
     "delete_own_folder",
