@@ -734,6 +734,14 @@ def driver_and_car_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ratings(_state(spark, folder, "results", ["constructor_id", "position"]), _last_dimension(spark, folder, "races"))
 
 
+def podium_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each entry of the latest season is to finish on the podium."""
+    from paddock.plans.forecast import podium_forecast as forecast
+
+    return forecast(_state(spark, folder, "results", ["result_id", "constructor_id", "grid", "position"]),
+                    _last_dimension(spark, folder, "races"))
+
+
 def ranking_certainty(spark: SparkSession, folder: str) -> DataFrame:
     """The driver ranking with the range of ranks that each driver could plausibly hold."""
     from paddock.plans.ratings import ranking_certainty as certainty

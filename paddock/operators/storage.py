@@ -110,7 +110,7 @@ def rewrite_partitions(
     undo_stopped_loads(spark, path)
     if not has_data_files(spark, path):
         first = change(None, incoming)
-        replace_partitions(spark, path, [], lambda folder: write_partitioned(first, folder, cols), placing)
+        replace_partitions(spark, path, [], len(cols), lambda folder: write_partitioned(first, folder, cols), placing)
         return
     current = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
     if touched is None:
@@ -118,7 +118,7 @@ def rewrite_partitions(
     if not touched:
         return
     new_rows = change(current.filter(in_partitions(cols, touched)), incoming).select(*current.columns)
-    replace_partitions(spark, path, [_partition_folder(cols, v) for v in touched],
+    replace_partitions(spark, path, [_partition_folder(cols, v) for v in touched], len(cols),
                        lambda folder: write_partitioned(new_rows, folder, cols), placing)
 
 
