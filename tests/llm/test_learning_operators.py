@@ -122,6 +122,25 @@ def test_urls_rules_and_reputation(spark):
     assert U.judge_urls(pages, outcomes.limit(0), []).where("verdict = 'allow'").count() == len(urls)
 
 
+def test_prior_strength_is_learned_from_the_hosts(spark):
+    """Hosts drawn from a known beta distribution show how many pages it counts for."""
+    draw = np.random.default_rng(5)
+
+    def strength(a, b):
+        rows = [(f"h{n}", "d", int(draw.binomial(20, draw.beta(a, b))), 20) for n in range(2000)]
+        hosts = spark.createDataFrame([*rows, ("new", "d", 0, 0)], "host STRING, domain STRING, host_bad LONG, host_judged LONG")
+        return U.prior_strength(*U._variation(hosts, "host", "domain").first()[1:])
+
+    assert strength(2, 6) == pytest.approx(8, rel=0.15) and strength(15, 25) == pytest.approx(40, rel=0.25)
+    assert U.prior_strength(None, None, None) == U.prior_strength(0.0, 0.0, 0.0) == U.STRENGTH
+
+
+def test_few_bad_pages_on_a_new_suffix_do_not_block(spark):
+    rows = [("a.org", 0)] * 45 + [("b.com", 0)] * 45 + [("x.new", 1)] * 5
+    found = {r.host: r["mean"] for r in U.host_reputation(spark.createDataFrame(rows, "host STRING, bad INT")).collect()}
+    assert found["a.org"] < 0.05 and 0.3 < found["x.new"] < 0.5
+
+
 def test_neighbours_against_brute_force(spark):
     rows = np.random.default_rng(4).normal(size=(600, 32))
     rows /= np.linalg.norm(rows, axis=1)[:, None]
