@@ -67,19 +67,23 @@ def similar_driver_names(drivers: DataFrame, most: int = 2) -> DataFrame:
     """Pairs of driver ids that ever had names within two edits: ``driver_id_a, driver_id_b, name_a, name_b, distance``.
 
     ``drivers`` has the processed drivers of every delivery.  Upper and lower case are equal.
-    Different names are compared once, however many drivers have them.
+    Different names are compared once, however many drivers have them.  A name has about a
+    hundred keys, which Spark can't foresee from the size of the table: the names are spread
+    over all tasks before they get them, and the joins are kept from broadcasting any side.
     """
+    tasks = int(drivers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = drivers.where(F.col("name").isNotNull() & F.col("driver_id").isNotNull())
     held = settled(named.select("driver_id", F.lower("name").alias("name")).distinct())
-    keyed = held.select("name").distinct().select("name", F.explode(_near_keys(F.col("name"))).alias("key"))
-    keyed = settled(keyed.select("name", F.xxhash64("key").alias("key")).distinct())
-    pairs = keyed.join(keyed.withColumnRenamed("name", "other"), "key").where("name < other").select("name", "other").distinct()
+    keyed = held.select("name").repartition(tasks, "name").distinct().select("name", F.explode(_near_keys(F.col("name"))).alias("key"))
+    keyed = settled(keyed.select("name", F.xxhash64("key").alias("key")))
+    others = keyed.withColumnRenamed("name", "other").hint("merge")
+    pairs = keyed.join(others, "key").where("name < other").select("name", "other").distinct()
     pairs = pairs.withColumn("distance", F.levenshtein("name", "other", most)).where("distance >= 0")
     pairs = pairs.union(held.select("name", F.col("name").alias("other"), F.lit(0).alias("distance")).distinct())
 
     a = held.select(F.col("driver_id").alias("a"), "name")
     b = held.select(F.col("driver_id").alias("b"), F.col("name").alias("other"))
-    ids = pairs.join(a, "name").join(b, "other").where("a != b").groupBy(
+    ids = pairs.join(a.hint("merge"), "name").join(b.hint("merge"), "other").where("a != b").groupBy(
         F.least("a", "b").alias("driver_id_a"), F.greatest("a", "b").alias("driver_id_b")
     ).agg(F.min("distance").alias("distance"))
     latest = named.groupBy("driver_id").agg(F.max_by("name", F.struct("file_date", "name")).alias("name"))

@@ -102,3 +102,12 @@ def test_similar_names_equal_all_pairs(spark):
                 want[a, b] = (latest[a], latest[b], near)
     found = {(r[0], r[1]): tuple(r)[2:] for r in similar_driver_names(drivers).collect()}
     assert len(want) > 100 and found == want
+
+
+def test_names_are_compared_without_a_broadcast(spark, capsys):
+    drivers = spark.createDataFrame([(1, "Ann Lee", "2024-01-01"), (2, "Ann Lea", "2024-01-01")],
+                                    "driver_id BIGINT, name STRING, file_date STRING")
+    similar_driver_names(drivers).explain()
+    plan = capsys.readouterr().out
+    compared = next(line for line in plan.splitlines() if "levenshtein" in line and "Join" in line)
+    assert "SortMergeJoin" in compared
