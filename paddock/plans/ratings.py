@@ -71,7 +71,11 @@ def driver_and_car_ratings(results: DataFrame, races: DataFrame, penalty: float
         sums = state.agg(
             F.sum(F.col("to_level") * F.col("way")).alias("level"), F.sum(F.col("way") * F.col("pull")).alias("way"),
             F.sum(F.col("rest") * F.col("pull")).alias("rest"), F.sum(F.col("pull") ** 2).alias("pull"),
+            F.sum(F.col("rest") ** 2).alias("error"),
         ).first()
+        # Summed anew each time: carried on from step to step, the rounding of the first, large
+        # error would stay in it and keep it above the precision for good.
+        error = sums["error"] + level_rest ** 2
         level_pull = level_way + sums["level"]
         step = error / (sums["way"] + level_way * level_pull)
         after = error - 2 * step * (sums["rest"] + level_rest * level_pull) + step ** 2 * (sums["pull"] + level_pull ** 2)

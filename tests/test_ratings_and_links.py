@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from paddock.plans import ratings
 from paddock.plans.links import similar_driver_names, teammate_links
 from paddock.plans.ratings import driver_and_car_ratings, ranking_certainty
 
@@ -50,6 +51,23 @@ def test_ratings_do_not_depend_on_numbers(spark):
     assert driver_and_car_ratings(spark.createDataFrame([], RESULTS), races).count() == 0
 
 
+def test_solver_reaches_a_finer_precision(spark, monkeypatch):
+    rows, years = seasons(12, 20)
+    races = spark.createDataFrame(years, "race_id BIGINT, race_year INT")
+    steps, settled = [], ratings.settled
+
+    def counted(frame):
+        steps.append(frame)
+        assert len(steps) < 25, "the solver does not come to an end"
+        return settled(frame)
+
+    plain = driver_and_car_ratings(spark.createDataFrame(rows, RESULTS), races).collect()
+    monkeypatch.setattr(ratings, "PRECISION", 1e-18)
+    monkeypatch.setattr(ratings, "settled", counted)
+    finer = {r.driver_id: r.rating for r in driver_and_car_ratings(spark.createDataFrame(rows, RESULTS), races).collect()}
+    assert len(finer) == 12 and all(abs(r.rating - finer[r.driver_id]) < 1e-5 for r in plain)
+
+
 def test_ranks_of_redraws(spark):
     points = {"A": [10, 9] * 30, "B": [6, 4] * 30, "C": [5, 5] * 30, None: [1] * 60, "few": [10] * 49}
     rows = [(name, n, 2000, p) for name, values in points.items() for n, p in enumerate(values)]
