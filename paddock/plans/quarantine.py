@@ -1,6 +1,6 @@
 """Set bad rows of a delivery aside before they are loaded, each with its reason.
 
-One pass over a feed sends every row to one of four outcomes.  They are written as
+Every row of a feed goes to one of four outcomes.  They are written as
 partitions of one folder, so that a load reads the accepted rows alone and whoever
 repairs the others finds all their values.
 """
@@ -30,15 +30,18 @@ def judged_rows(rows: DataFrame, keys: list[str], known: dict[str, DataFrame]) -
 
     ``known`` has, per id column, a table with that column and ``file_date``: the ids that
     each delivery's dimension holds.  Further copies of a row are ``repeated``; the first is
-    judged by its values.
+    judged by its values.  Rows meet only the ids that are missing there.  These are few and
+    sent to all tasks, so that neither the rows nor a whole dimension have to move for it.
     """
     columns = rows.columns
     judged = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+    unknown = F.col("file_date").isNull() if known else F.lit(False)
     for column, ids in known.items():
-        ids = ids.select("file_date", column).distinct().withColumn(f"knows_{column}", F.lit(True))
-        judged = judged.join(ids, ["file_date", column], "left")
+        pair = ["file_date", column]
+        missing = rows.select(*pair).distinct().join(ids.select(*pair).hint("merge"), pair, "left_anti")
+        judged = judged.join(F.broadcast(missing.withColumn(f"lacks_{column}", F.lit(True))), pair, "left")
+        unknown = unknown | F.col(column).isNull() | F.col(f"lacks_{column}").isNotNull()
     no_key = reduce(lambda a, b: a | b, (F.col(c).isNull() for c in keys))
-    unknown = reduce(lambda a, b: a | b, (F.col(f"knows_{c}").isNull() for c in known), F.lit(False))
     first = F.when(no_key, "null_key").when(unknown, "unknown_id").otherwise("accepted")
     copies = F.array_repeat(F.lit("repeated"), (F.col("copies") - 1).cast("int"))
     return judged.select(*columns, F.explode(F.concat(F.array(first), copies)).alias("outcome"))

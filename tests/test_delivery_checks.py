@@ -32,6 +32,16 @@ def test_every_row_gets_the_first_outcome_that_fits(spark):
     }
 
 
+def test_known_ids_are_not_sent_to_every_task(spark, capsys):
+    facts = spark.createDataFrame([("d1", 1, 5), ("d1", 9, 5)], "file_date STRING, raceId BIGINT, lap INT")
+    races = spark.range(1, 6).selectExpr("'d1' AS file_date", "id AS raceId")
+    judged = judged_rows(facts, ["raceId"], {"raceId": races})
+    assert {r.raceId: r.outcome for r in judged.collect()} == {1: "accepted", 9: "unknown_id"}
+    judged.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_outcomes_add_up(spark, small_dir):
     report = jobs.quarantine_bad_rows(spark, small_dir)
     assert report.where("repeated + null_key + unknown_id + accepted != delivered").count() == 0
