@@ -9,6 +9,7 @@ from paddock.plans.ingestion import ingest_feed_history
 from paddock.plans.lakehouse import Lakehouse
 from paddock.plans.replay import ALL_TABLES, ReplayStopped, changed_rows, replay, replay_last_delivery
 from paddock.plans.state import processed_state
+from paddock.sources import delivered
 from paddock.sources.delivered import DeliveredTables
 from tests import golden as G
 
@@ -63,3 +64,13 @@ def test_results_upsert_keeps_late_correction(spark, three_deliveries, workdir):
     assert len(row) == 1 and row[0].position == 4 and row[0].file_date == G.D2
     # Result 7 repeats race 2 and driver 4 within a delivery; the lower id 6 is kept.
     assert stored.filter(F.col("result_id") == 7).count() == 0
+
+
+def test_large_feeds_are_dealt_out_over_more_tasks(spark, small_dir, monkeypatch):
+    tables = DeliveredTables(spark, small_dir)
+    few = processed_state(tables, "lap_times", columns=[])
+    size = os.path.getsize(tables.path("lap_times"))
+    monkeypatch.setattr(delivered, "BYTES_PER_TASK", size // 20)
+    many = processed_state(tables, "lap_times", columns=[])
+    assert many.rdd.getNumPartitions() >= 20 > few.rdd.getNumPartitions()
+    assert same_rows(few, many)
