@@ -66,6 +66,20 @@ def test_results_upsert_keeps_late_correction(spark, three_deliveries, workdir):
     assert stored.filter(F.col("result_id") == 7).count() == 0
 
 
+def test_changed_rows_compares_only_races_that_differ(spark, monkeypatch):
+    columns = "race_id BIGINT, grid INT, position INT, ingestion_date STRING"
+    before = spark.createDataFrame([(1, None, 3, "a"), (2, 1, 1, "a"), (2, 1, 1, "a"), (None, 4, 4, "a")], columns)
+    after = spark.createDataFrame([(1, 3, None, "b"), (2, 1, 1, "b"), (None, 4, 4, "b")], columns)
+    assert changed_rows(before, after) == 3
+    assert changed_rows(before.limit(0), after) == 3
+
+    def compare_rows(*_):
+        raise AssertionError("equal tables were compared row by row")
+
+    monkeypatch.setattr(type(before), "exceptAll", compare_rows)
+    assert changed_rows(before, before.withColumn("ingestion_date", F.lit("c"))) == 0
+
+
 def test_large_feeds_are_dealt_out_over_more_tasks(spark, small_dir, monkeypatch):
     tables = DeliveredTables(spark, small_dir)
     few = processed_state(tables, "lap_times", columns=[])
