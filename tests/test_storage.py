@@ -40,6 +40,28 @@ def test_upsert_rewrites_only_touched_partitions(spark, workdir):
     assert rows(stored.filter("k IN (12, 45)").select("k", "v")) == [(12, "new"), (45, "added")]
 
 
+def test_merge_leaves_stored_rows_in_place(spark, workdir, monkeypatch):
+    """A delivery's few keys go to the stored rows; only with very many keys are stored rows moved."""
+    from paddock.operators import storage
+
+    plans, written = [], storage.write_partitioned
+
+    def watched(df, *args, **options):
+        plans.append((options.get("spread"), "strategy=broadcast" in df._jdf.queryExecution().optimizedPlan().toString()))
+        written(df, *args, **options)
+
+    monkeypatch.setattr(storage, "write_partitioned", watched)
+    path = os.path.join(workdir, "facts")
+    upsert_table(spark, spark.range(40).selectExpr("id AS k", "id div 10 AS bucket", "'old' AS v"), path, ["k"], "bucket")
+    change = spark.createDataFrame([(12, 1, "new"), (45, 4, "added")], "k BIGINT, bucket BIGINT, v STRING")
+    for most, plan in ((storage.SENT_KEYS, (False, True)), (1, (True, False))):
+        monkeypatch.setattr(storage, "SENT_KEYS", most)
+        upsert_table(spark, change, path, ["k"], "bucket")
+        assert plans[-1] == plan
+        stored = spark.read.parquet(path)
+        assert stored.count() == 41 and rows(stored.where("v != 'old'").select("k", "v")) == [(12, "new"), (45, "added")]
+
+
 def test_replaying_an_upsert_changes_nothing(spark, workdir):
     path = os.path.join(workdir, "facts")
     batch = spark.createDataFrame([(k, k % 3, k * 2) for k in range(12)], "k INT, bucket INT, v INT")
