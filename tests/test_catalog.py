@@ -56,3 +56,10 @@ def test_session_and_shared_views_agree(spark):
     local, shared = season_through_views(spark, rows, 2019)
     assert sorted(map(tuple, local.collect())) == [(1, "A", "T", 25.0, 1), (2, "B", "U", 18.0, 2)]
     assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, local.collect()))
+
+
+def test_feeds_of_the_latest_races_have_narrow_partitions(spark):
+    races = spark.createDataFrame([(1,), (40_000,)], "race_id BIGINT")
+    buckets = {t: Lakehouse("unused").with_partition(t, races).select("race_bucket").distinct().count()
+               for t in ("results", "pit_stops", "qualifying", "lap_times")}
+    assert buckets == {"results": 1, "pit_stops": 2, "qualifying": 2, "lap_times": 2}
