@@ -58,6 +58,15 @@ def test_blocks_of_items_add_up(spark, monkeypatch):
     assert len(blocks) > 1 and sum(map(len, blocks)) == 9
     monkeypatch.setattr(D, "item_blocks", lambda _: iter(blocks))
     assert by_id(D.contamination_report(docs, items), "*") == once
+    assert by_id(D.decontaminate(docs, items, max_coverage=1.0), "*") == [(0, ""), (1, ""), (2, ""), (3, "")]
+
+
+def test_documents_go_through_python_once(spark):
+    items = spark.createDataFrame([(1, prose(1, 12))], "item_id LONG, text STRING")
+    docs = spark.createDataFrame([(1, f"start {prose(1, 12)} end"), (2, "clean")], "doc_id LONG, text STRING")
+    kept = D.decontaminate(docs, items, max_coverage=0.9)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert by_id(kept, "*") == [(1, "start  end"), (2, "clean")]
 
 
 #: Made up for the test: none of these values belongs to anyone.
