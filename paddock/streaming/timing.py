@@ -10,6 +10,9 @@ repeating one changes nothing, so a batch that is retried after a stop counts on
 
 from __future__ import annotations
 
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,14 +90,18 @@ class TimingBoards:
 def follow_laps(spark: SparkSession, landing: str, boards: TimingBoards, checkpoint: str) -> None:
     """Take in every lap delivery that has arrived since the last call, then stop.
 
-    Each delivery of a batch is added by itself.  The checkpoint remembers which files are done.
+    Each delivery of a batch is added by itself, from its own files: a filter on the batch
+    would read all deliveries for each.  The checkpoint remembers which files are done.
     """
-    stream = spark.readStream.schema(f"{feed('lap_times').schema}, file_date STRING").parquet(landing)
+    schema = f"{feed('lap_times').schema}, file_date STRING"
+    stream = spark.readStream.schema(schema).parquet(landing).select("file_date", F.col("_metadata.file_path").alias("file"))
 
     def add_deliveries(batch: DataFrame, _: int) -> None:
-        dates = sorted(r[0] for r in batch.select("file_date").distinct().collect())
-        for date in dates:
-            boards.add(batch.filter(F.col("file_date") == date))
+        files = defaultdict(list)
+        for date, file in batch.distinct().collect():
+            files[date].append(unquote(file))
+        for date in sorted(files):
+            boards.add(spark.read.schema(schema).option("basePath", landing).parquet(*sorted(files[date])))
 
     query = (stream.writeStream.foreachBatch(add_deliveries).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

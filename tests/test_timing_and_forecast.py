@@ -42,6 +42,18 @@ def test_boards_follow_the_stream_in_any_order(spark, workdir, arrivals):
     assert rows(boards.read()) == BOARD
 
 
+def test_each_delivery_is_read_from_its_own_files(spark, workdir):
+    landing, taken = f"{workdir}/lap deliveries", []
+
+    class Boards:
+        def add(self, delivered):
+            taken.append((delivered.count(), {f.split("file_date=")[1][:10] for f in delivered.inputFiles()}))
+
+    spark.createDataFrame(FIRST + SECOND, LAPS).write.partitionBy("file_date").parquet(landing)
+    follow_laps(spark, landing, Boards(), f"{workdir}/checkpoint")
+    assert taken == [(len(FIRST), {"2024-01-01"}), (len(SECOND), {"2024-01-15"})]
+
+
 RESULTS = "result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, grid INT, position INT"
 RACES = "race_id BIGINT, race_year INT"
 
